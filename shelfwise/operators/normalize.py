@@ -59,13 +59,14 @@ def dim_weather(readings: DataFrame) -> DataFrame:
     )
 
 
-def inventory_rows(readings: DataFrame) -> DataFrame:
-    return readings.select("store_id", "region", "product_id", "date", "inventory_level")
+def inventory_rows(readings: DataFrame, *lead: str) -> DataFrame:
+    return readings.select(*lead, "store_id", "region", "product_id", "date", "inventory_level")
 
 
-def sales_rows(readings: DataFrame) -> DataFrame:
+def sales_rows(readings: DataFrame, *lead: str) -> DataFrame:
     """Sales columns of each reading; the promotion flag is true only when delivered as true."""
     return readings.select(
+        *lead,
         "store_id",
         "region",
         "product_id",
@@ -77,13 +78,13 @@ def sales_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def order_rows(readings: DataFrame) -> DataFrame:
-    return readings.select("store_id", "region", "product_id", "date", "units_ordered")
+def order_rows(readings: DataFrame, *lead: str) -> DataFrame:
+    return readings.select(*lead, "store_id", "region", "product_id", "date", "units_ordered")
 
 
-def forecast_rows(readings: DataFrame) -> DataFrame:
+def forecast_rows(readings: DataFrame, *lead: str) -> DataFrame:
     """The supplied demand forecast of each reading, copied unchanged; no model is fitted."""
-    return readings.select("store_id", "region", "product_id", "date", "demand_forecast")
+    return readings.select(*lead, "store_id", "region", "product_id", "date", "demand_forecast")
 
 
 def fact_inventory(readings: DataFrame) -> DataFrame:

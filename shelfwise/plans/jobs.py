@@ -317,6 +317,61 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good typed records parsed from the delivered lines (bad lines are in the quarantine)."""
-    good, _ = feed_csv.csv_ingest(tables.feed_lines(spark, data_dir))
+    """Good typed records parsed from the delivered lines; bad lines are written to a quarantine."""
+    from shelfwise.plans import warehouse
+    from shelfwise.sources import committed
+
+    good, bad = feed_csv.csv_ingest(tables.feed_lines(spark, data_dir))
+    folder = f"{warehouse.warehouse_root(spark, data_dir)}/csv_quarantine"
+    token = committed.fresh_token()
+    committed.write_part(bad, folder, token)
+    committed.commit(spark, folder, token, "csv_ingest")
     return good
+
+
+# Landing and normalising.  Outputs go to the warehouse folder of ``data_dir``
+# inside the session's warehouse location; see ``shelfwise.plans.warehouse``.
+
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every not-yet-landed batch of the feed once; (batch_id, n_rows, received_at)."""
+    from shelfwise.plans import warehouse
+
+    root = warehouse.warehouse_root(spark, data_dir)
+    return warehouse.bronze_load(
+        spark,
+        tables.stock_feed(spark, data_dir),
+        tables.feed_lines(spark, data_dir),
+        tables.feed_batches(spark, data_dir),
+        f"{root}/bronze",
+    )
+
+
+def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the seven silver tables from all landed records; (table_name, n_rows)."""
+    from shelfwise.plans import warehouse
+
+    root = warehouse.warehouse_root(spark, data_dir)
+    return warehouse.silver_load(spark, tables.stock_feed(spark, data_dir), f"{root}/silver_full")
+
+
+def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed batches not applied yet to the incrementally kept silver tables."""
+    from shelfwise.plans import warehouse
+
+    root = warehouse.warehouse_root(spark, data_dir)
+    return warehouse.incremental_silver_merge(spark, tables.stock_feed(spark, data_dir), f"{root}/silver_incremental")
+
+
+def nightly_inventory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new files, rebuild silver and publish the seven reports; (report_name, n_rows)."""
+    from shelfwise.plans import warehouse
+
+    root = warehouse.warehouse_root(spark, data_dir)
+    return warehouse.nightly_inventory_refresh(
+        spark,
+        tables.stock_feed(spark, data_dir),
+        tables.feed_lines(spark, data_dir),
+        tables.feed_batches(spark, data_dir),
+        f"{root}/nightly",
+    )
