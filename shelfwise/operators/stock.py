@@ -226,3 +226,50 @@ def store_region_history(readings: DataFrame) -> DataFrame:
     )
     store_last = F.max("last_date").over(Window.partitionBy("store_id"))
     return spans.withColumn("is_latest", F.col("last_date") == store_last)
+
+
+def stock_reconciliation(readings: DataFrame) -> DataFrame:
+    """Each day's count against the previous count plus units ordered minus units sold.
+
+    A series' recorded dates are those with a known level (the lowest known
+    level of the day, as for the latest reading).  For every recorded date
+    after the first, ``expected_level = prev_level + units_ordered -
+    units_sold`` with that day's summed orders and sales, and ``discrepancy =
+    inventory_level - expected_level``: negative values suggest shrinkage,
+    positive ones unbooked receipts.  ``gap_days`` shows how many days the
+    comparison spans; movements on days without a count are not in the
+    feed, so only one-day gaps are strict checks.
+    """
+    daily = readings.groupBy(*SERIES, "date").agg(
+        F.min("inventory_level").alias("inventory_level"),
+        F.sum("units_ordered").cast("long").alias("units_ordered"),
+        F.sum("units_sold").cast("long").alias("units_sold"),
+    ).where(F.col("inventory_level").isNotNull())
+    by_date = Window.partitionBy(*SERIES).orderBy("date")
+    expected = F.col("prev_level") + F.col("units_ordered") - F.col("units_sold")
+    compared = (
+        daily.withColumn("prev_date", F.lag("date").over(by_date))
+        .withColumn("prev_level", F.lag("inventory_level").over(by_date).cast("long"))
+        .where(F.col("prev_date").isNotNull())
+        .withColumn("expected_level", expected)
+        .withColumn("discrepancy", F.col("inventory_level") - F.col("expected_level"))
+    )
+    status = (
+        F.when(F.col("discrepancy").isNull(), "incomplete")
+        .when(F.col("discrepancy") == 0, "match")
+        .when(F.col("discrepancy") < 0, "shortfall")
+        .otherwise("surplus")
+    )
+    return compared.select(
+        *SERIES,
+        "date",
+        "prev_date",
+        F.datediff("date", "prev_date").alias("gap_days"),
+        "prev_level",
+        "units_ordered",
+        "units_sold",
+        "expected_level",
+        "inventory_level",
+        "discrepancy",
+        status.alias("status"),
+    )

@@ -375,3 +375,34 @@ def nightly_inventory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.feed_batches(spark, data_dir),
         f"{root}/nightly",
     )
+
+
+# Reconciliation, segmentation and learned demand.
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_reconciliation(readings(spark, data_dir))
+
+
+def store_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators import segmentation
+
+    return segmentation.store_clustering(*_with_products(spark, data_dir))
+
+
+def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on dates up to 2024-10-31, save the model, write and return predictions from 2024-11-01."""
+    import datetime as dt
+
+    from shelfwise.operators import forecasting
+    from shelfwise.plans import warehouse
+    from shelfwise.sources import committed
+
+    root = f"{warehouse.warehouse_root(spark, data_dir)}/demand_model"
+    features = forecasting.daily_features(readings(spark, data_dir))
+    model = forecasting.fit_demand_model(features, dt.date(2024, 10, 31))
+    token = committed.fresh_token()
+    model.save(f"{root}/model/part={token}")
+    committed.write_part(forecasting.predict_demand(model, features, dt.date(2024, 11, 1)), f"{root}/predictions", token)
+    committed.commit(spark, root, token, "demand_forecast_model")
+    return spark.read.parquet(f"{root}/predictions/part={token}")
