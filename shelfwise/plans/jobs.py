@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import demand, kpi, normalize, quality, replenishment, stock, turnover
 from shelfwise.operators.readings import null_key_quarantine as _null_key_quarantine
-from shelfwise.operators.readings import usable_readings
+from shelfwise.operators.readings import sized_dimension, usable_readings
 from shelfwise.sources import feed_csv, tables
 
 
@@ -23,7 +23,7 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     r = readings(spark, data_dir)
-    return r, normalize.dim_products(r)
+    return r, sized_dimension(normalize.dim_products(r))
 
 
 # Silver dimensions and facts.

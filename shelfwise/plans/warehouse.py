@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from shelfwise.operators import kpi, normalize, replenishment, stock, turnover
 from shelfwise.operators.ordering import dense_ids
-from shelfwise.operators.readings import null_key_quarantine, usable_readings
+from shelfwise.operators.readings import null_key_quarantine, sized_dimension, usable_readings
 from shelfwise.schemas import STOCK_FEED_COLUMNS, STOCK_FEED_SCHEMA
 from shelfwise.sources import committed, feed_csv
 
@@ -306,7 +306,7 @@ def silver_reports(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]
     """The seven inventory reports computed from the silver tables."""
     inventory = read_silver(spark, silver_dir, "inventory")
     sales = read_silver(spark, silver_dir, "sales")
-    products = read_silver(spark, silver_dir, "products")
+    products = sized_dimension(read_silver(spark, silver_dir, "products"))
     return {
         "stock_by_product": stock.stock_by_product(inventory, products),
         "stock_by_region": stock.stock_by_region(inventory, products),

@@ -40,6 +40,15 @@ DECLARED_WIDTHS = {
     "seasonality": 50,
 }
 
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
+STRING, INT, LONG, DOUBLE, DATE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType()
+PRICE, DISCOUNT = T.DecimalType(10, 2), T.DecimalType(5, 2)
+SERIES_FIELDS = (("store_id", STRING), ("region", STRING), ("product_id", STRING))
+
 FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_FIELDS])
 
 # Landed records: the 15 fields plus the file they came in and its arrival time.

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.readings import usable_readings
-from shelfwise.schemas import STOCK_FEED_SCHEMA
+from shelfwise.schemas import DATE, LONG, STOCK_FEED_SCHEMA, STRING, struct
 from shelfwise.sources import committed
 from shelfwise.streaming.epochs import commit_epoch, epoch_entries
 
-UPDATES_SCHEMA = T.StructType.fromDDL(
-    "store_id string, region string, date date, units_sold bigint, n_rows bigint, epoch bigint"
+UPDATES_SCHEMA = struct(
+    ("store_id", STRING), ("region", STRING), ("date", DATE), ("units_sold", LONG), ("n_rows", LONG), ("epoch", LONG)
 )
 
 

@@ -27,20 +27,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions import round_half_away, safe_ratio
 from shelfwise.operators.readings import usable_readings, with_category
-from shelfwise.schemas import SERIES, STOCK_FEED_SCHEMA
+from shelfwise.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    PRICE,
+    SERIES,
+    SERIES_FIELDS,
+    STOCK_FEED_SCHEMA,
+    STRING,
+    struct,
+)
 from shelfwise.sources import committed
 from shelfwise.streaming.epochs import commit_epoch, epoch_entries, state_before
 
-LATEST = T.StructType.fromDDL("store_id string, region string, product_id string, date date, inventory_level int")
-DAILY = T.StructType.fromDDL(
-    "store_id string, region string, product_id string, date date, n bigint, units_sum bigint, units_cnt bigint"
-)
-ORIGIN = T.StructType.fromDDL(
-    "product_id string, date date, category string, price decimal(10,2), seasonality string"
-)
-ALERTS = T.StructType.fromDDL(
-    "store_id string, region string, product_id string, category string, inventory_level int, "
-    "reorder_point double, inventory_date date"
+LATEST = struct(*SERIES_FIELDS, ("date", DATE), ("inventory_level", INT))
+DAILY = struct(*SERIES_FIELDS, ("date", DATE), ("n", LONG), ("units_sum", LONG), ("units_cnt", LONG))
+ORIGIN = struct(("product_id", STRING), ("date", DATE), ("category", STRING), ("price", PRICE), ("seasonality", STRING))
+ALERTS = struct(
+    *SERIES_FIELDS,
+    ("category", STRING),
+    ("inventory_level", INT),
+    ("reorder_point", DOUBLE),
+    ("inventory_date", DATE),
 )
 
 
