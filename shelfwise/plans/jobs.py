@@ -406,3 +406,11 @@ def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     committed.write_part(forecasting.predict_demand(model, features, dt.date(2024, 11, 1)), f"{root}/predictions", token)
     committed.commit(spark, root, token, "demand_forecast_model")
     return spark.read.parquet(f"{root}/predictions/part={token}")
+
+
+def store_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.store_kpi_summary(readings(spark, data_dir))
+
+
+def category_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.category_turnover(*_with_products(spark, data_dir))

@@ -239,8 +239,10 @@ def merge_silver(
         pending = pending.join(first_batches, "batch_id", "left_semi")
 
     token = committed.fresh_token()
-    usable = usable_readings(pending)
-    dims = _merge_dimensions(spark, silver_dir, snap, usable)
+    # Usable rows are numbered once; the numbering checkpoints them to the
+    # shared folder, and dimensions and facts are both read from that copy.
+    numbered = dense_ids(usable_readings(pending).select(*STOCK_FEED_COLUMNS), "_row")
+    dims = _merge_dimensions(spark, silver_dir, snap, numbered)
     for name, key in [("stores", ["store_id", "region"]), ("products", ["product_id"]), ("weather", ["store_id", "region", "date"])]:
         _assert_unique(dims[name], key, name)
 
@@ -248,7 +250,6 @@ def merge_silver(
     for name in DIMENSIONS:
         committed.write_part(dims[name], f"{silver_dir}/{name}", token)
 
-    numbered = dense_ids(usable.select(*STOCK_FEED_COLUMNS), "_row")
     offset = int(snap["n_facts"])
     for name, (id_col, project) in FACTS.items():
         with_id = numbered.withColumn(id_col, F.col("_row") + F.lit(offset))

@@ -34,8 +34,10 @@ def test_report_plan_shape(spark, data_root, name):
 
 def test_kpi_scans_inventory_once(spark, data_root):
     plan = _plan(jobs.kpi_summary(spark, f"{data_root}/sf0.001"))
-    # One scan for the KPI aggregate and one for the product dimension.
-    assert plan.count("FileScan parquet") <= 2
+    # All KPI measures come from one scan of the stock levels; the product
+    # dimension's own scan does not read them.
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("inventory_level" in line for line in scans) == 1
 
 
 def test_latest_reading_uses_a_partial_group_limit(spark, data_root):
