@@ -18,18 +18,24 @@ from shelfwise.schemas import STOCK_FEED_COLUMNS
 KEY_CHECK_ORDER = ["date", "store_id", "region", "product_id"]
 
 
-def usable_readings(feed: DataFrame) -> DataFrame:
+def usable_readings(feed: DataFrame, region_collation: str | None = None) -> DataFrame:
     """Records with a complete key, with trimmed store and product codes.
 
     Keeps every other column of ``feed``.  The NOT NULL conditions on date and
-    region reach the Parquet scan as pushed filters.
+    region reach the Parquet scan as pushed filters.  Regions compare exactly
+    by default; ``region_collation`` (for example ``"UTF8_LCASE_RTRIM"``,
+    which ignores case and trailing spaces) makes every grouping and join on
+    region use that collation instead.
     """
-    return (
+    readings = (
         feed.where(F.col("date").isNotNull() & F.col("region").isNotNull())
         .withColumn("store_id", clean_code("store_id"))
         .withColumn("product_id", clean_code("product_id"))
         .where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     )
+    if region_collation:
+        readings = readings.withColumn("region", F.collate("region", region_collation))
+    return readings
 
 
 def missing_key_reason():

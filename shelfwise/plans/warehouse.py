@@ -278,6 +278,12 @@ def silver_counts(spark: SparkSession, silver_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+def silver_reset(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Replace all seven silver tables with empty ones; return (table_name, n_rows)."""
+    empty = spark.createDataFrame([], STOCK_FEED_SCHEMA)
+    return merge_silver(spark, empty, silver_dir, full_reload=True)
+
+
 def silver_load(spark: SparkSession, records: DataFrame, silver_dir: str) -> DataFrame:
     """Rebuild all seven silver tables from ``records``; safe to rerun."""
     return merge_silver(spark, records, silver_dir, full_reload=True)
