@@ -43,9 +43,15 @@ def dim_stores(readings: DataFrame) -> DataFrame:
 
 
 def dim_weather(readings: DataFrame) -> DataFrame:
-    """One condition per store, region and date: the smallest, NULL before every value."""
+    """One condition per store, region and date: the smallest, NULL before every value.
+
+    Readings are first reduced to their distinct conditions per key with a
+    hash aggregate (every product of a store-day usually reports the same
+    weather), so choosing the smallest text only sorts that reduced set.
+    """
+    conditions = readings.select("store_id", "region", "date", "weather_condition").distinct()
     return (
-        readings.groupBy("store_id", "region", "date")
+        conditions.groupBy("store_id", "region", "date")
         .agg(
             F.bool_or(F.col("weather_condition").isNull()).alias("_any_null"),
             F.min("weather_condition").alias("_smallest"),
