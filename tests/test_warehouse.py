@@ -116,7 +116,7 @@ def test_nightly_refresh_publishes_the_seven_reports(spark, data_root, tmp_path)
         assert not bag_difference(_rows(warehouse.read_report(spark, root, name)), _rows(df)), name
 
 
-def test_driver_style_jobs_use_a_per_source_warehouse(spark, data_root):
+def test_folder_jobs_use_a_per_source_warehouse(spark, data_root):
     d = f"{data_root}/sf0.001"
     first = _rows(jobs.bronze_load(spark, d))
     assert not bag_difference(first, _rows(jobs.bronze_load(spark, d)))
