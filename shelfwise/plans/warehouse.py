@@ -5,9 +5,10 @@ fresh token, and becomes visible through a commit log; see
 ``shelfwise.sources.committed``)::
 
     bronze/    data, ledger and quarantine parts, one per landing run
-    silver/    stores, products, weather (rewritten per run),
-               inventory, sales, orders, forecasts (appended per run),
-               applied batches and quarantined records
+    silver/    stores and products (rewritten per run; one row per pair or product),
+               weather in folders per month (a run rewrites only the months its
+               batches touch), inventory, sales, orders and forecasts in folders
+               per month (appended per run), applied batches and quarantined records
     reports/<name>/  one part per refresh
 
 Each silver run reads the previous snapshot, applies the pending batches and
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions import month_text
 from shelfwise.operators import kpi, normalize, replenishment, stock, turnover
 from shelfwise.operators.ordering import dense_ids
 from shelfwise.operators.readings import null_key_quarantine, sized_dimension, usable_readings
@@ -62,7 +64,8 @@ SILVER_SCHEMAS = {
     "orders": "order_id bigint, store_id string, region string, product_id string, date date, units_ordered int",
     "forecasts": "forecast_id bigint, store_id string, region string, product_id string, date date, demand_forecast double",
 }
-DIMENSIONS = ["stores", "products", "product_origin", "weather"]
+DIMENSIONS = ["stores", "products", "product_origin"]
+EMPTY_SNAPSHOT = {"dims": None, "facts": [], "applied": [], "quarantine": [], "n_facts": 0, "weather_months": {}}
 FACTS = {
     "inventory": ("inventory_id", normalize.inventory_rows),
     "sales": ("sale_id", normalize.sales_rows),
@@ -153,22 +156,38 @@ def bronze_load(
 def _snapshot(spark: SparkSession, silver_dir: str) -> dict:
     entry = committed.latest(spark, silver_dir)
     if entry is None:
-        return {"dims": None, "facts": [], "applied": [], "quarantine": [], "n_facts": 0}
-    return json.loads(entry[2])
+        return dict(EMPTY_SNAPSHOT)
+    return {**EMPTY_SNAPSHOT, **json.loads(entry[2])}
 
 
-def read_silver(spark: SparkSession, silver_dir: str, table: str) -> DataFrame:
-    """One silver table as of the latest committed snapshot."""
+def read_silver(spark: SparkSession, silver_dir: str, table: str, with_month: bool = False) -> DataFrame:
+    """One silver table as of the latest committed snapshot.
+
+    Fact tables are stored in folders per calendar month of their date; with
+    ``with_month`` their ``month`` (``yyyy-MM``) column is kept so that
+    filters on it prune whole folders.
+    """
     snap = _snapshot(spark, silver_dir)
     if table in FACTS:
-        tokens = snap["facts"]
-    elif table == "quarantine":
+        schema = T.StructType(_schema(table).fields + [T.StructField("month", T.StringType(), True)])
+        facts = committed.read_parts(spark, f"{silver_dir}/{table}", snap["facts"], schema)
+        return facts if with_month else facts.drop("month")
+    if table == "weather":
+        return _read_weather_months(spark, silver_dir, snap["weather_months"])
+    if table == "quarantine":
         return committed.read_parts(spark, f"{silver_dir}/quarantine", snap["quarantine"], QUARANTINE_RECORDS_SCHEMA)
-    else:
-        tokens = [snap["dims"]] if snap["dims"] else []
+    tokens = [snap["dims"]] if snap["dims"] else []
     return committed.read_parts(spark, f"{silver_dir}/{table}", tokens, _schema(table))
 
 
+def _read_weather_months(spark: SparkSession, silver_dir: str, months: dict[str, str]) -> DataFrame:
+    """Weather rows of the given months, each read from the run that last wrote it."""
+    if not months:
+        return spark.createDataFrame([], _schema("weather"))
+    paths = [f"{silver_dir}/weather/part={token}/month={month}" for month, token in sorted(months.items())]
+    return spark.read.schema(_schema("weather")).parquet(*paths)
+
+
 def _assert_unique(df: DataFrame, key: list[str], name: str) -> None:
     incomplete = F.lit(False)
     for k in key:
@@ -196,18 +215,27 @@ def _merge_dimensions(spark: SparkSession, silver_dir: str, snap: dict, usable:
         origin_candidates.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
     )
     stores = previous("stores").unionByName(normalize.dim_stores(usable)).distinct()
-    weather_candidates = previous("weather").unionByName(
-        usable.select("store_id", "region", "date", F.col("weather_condition").alias("condition"))
-    )
-    weather = normalize.dim_weather(weather_candidates.withColumnRenamed("condition", "weather_condition"))
     return {
         "stores": stores,
         "products": origin.select("product_id", "category", "price", "seasonality"),
         "product_origin": origin,
-        "weather": weather,
     }
 
 
+def _merge_weather(
+    spark: SparkSession, silver_dir: str, snap: dict, usable: DataFrame, months: list[str]
+) -> DataFrame:
+    """Weather of the months touched by new readings, merged with what those months held.
+
+    Months without new readings keep their stored rows and are not rewritten.
+    """
+    touched = {m: snap["weather_months"][m] for m in months if m in snap["weather_months"]}
+    candidates = _read_weather_months(spark, silver_dir, touched).withColumnRenamed(
+        "condition", "weather_condition"
+    ).unionByName(usable.select("store_id", "region", "date", "weather_condition"))
+    return normalize.dim_weather(candidates).withColumn("month", month_text("date"))
+
+
 def merge_silver(
     spark: SparkSession,
     records: DataFrame,
@@ -223,7 +251,7 @@ def merge_silver(
     continue densely from the previous snapshot.  ``full_reload`` starts from
     empty tables, replacing all seven at the commit.
     """
-    snap = {"dims": None, "facts": [], "applied": [], "quarantine": [], "n_facts": 0}
+    snap = dict(EMPTY_SNAPSHOT)
     if not full_reload:
         snap = _snapshot(spark, silver_dir)
     applied = committed.read_parts(spark, f"{silver_dir}/applied", snap["applied"], APPLIED_SCHEMA)
@@ -243,26 +271,37 @@ def merge_silver(
     # shared folder, and dimensions and facts are both read from that copy.
     numbered = dense_ids(usable_readings(pending).select(*STOCK_FEED_COLUMNS), "_row")
     dims = _merge_dimensions(spark, silver_dir, snap, numbered)
-    for name, key in [("stores", ["store_id", "region"]), ("products", ["product_id"]), ("weather", ["store_id", "region", "date"])]:
-        _assert_unique(dims[name], key, name)
+    # One row per calendar month of the new readings: at most the months of the date range.
+    months = [r[0] for r in numbered.select(month_text("date")).distinct().collect()]
+    weather = _merge_weather(spark, silver_dir, snap, numbered, months)
+    for name, df, key in [
+        ("stores", dims["stores"], ["store_id", "region"]),
+        ("products", dims["products"], ["product_id"]),
+        ("weather", weather, ["store_id", "region", "date"]),
+    ]:
+        _assert_unique(df, key, name)
 
     committed.write_part(null_key_quarantine(pending), f"{silver_dir}/quarantine", token)
     for name in DIMENSIONS:
         committed.write_part(dims[name], f"{silver_dir}/{name}", token)
+    committed.write_part(weather, f"{silver_dir}/weather", token, partition_by="month")
 
     offset = int(snap["n_facts"])
     for name, (id_col, project) in FACTS.items():
         with_id = numbered.withColumn(id_col, F.col("_row") + F.lit(offset))
-        committed.write_part(project(with_id, id_col), f"{silver_dir}/{name}", token)
+        rows = project(with_id, id_col).withColumn("month", month_text("date"))
+        committed.write_part(rows, f"{silver_dir}/{name}", token, partition_by="month")
     committed.write_part(pending.select("batch_id").distinct(), f"{silver_dir}/applied", token)
 
-    n_new = spark.read.parquet(f"{silver_dir}/inventory/part={token}").count()
+    n_new = committed.read_parts(spark, f"{silver_dir}/inventory", [token], _schema("inventory")).count()
     new_snap = {
         "dims": token,
-        "facts": snap["facts"] + [token],
+        # A run without new rows wrote no month folders; it is left out of the fact list.
+        "facts": snap["facts"] + ([token] if n_new else []),
         "applied": snap["applied"] + [token],
         "quarantine": snap["quarantine"] + [token],
         "n_facts": offset + n_new,
+        "weather_months": {**snap["weather_months"], **{m: token for m in months}},
     }
     committed.commit(spark, silver_dir, token, json.dumps(new_snap))
     return silver_counts(spark, silver_dir)
@@ -311,8 +350,8 @@ REPORTS = [
 
 def silver_reports(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     """The seven inventory reports computed from the silver tables."""
-    inventory = read_silver(spark, silver_dir, "inventory")
-    sales = read_silver(spark, silver_dir, "sales")
+    inventory = read_silver(spark, silver_dir, "inventory", with_month=True)
+    sales = read_silver(spark, silver_dir, "sales", with_month=True)
     products = sized_dimension(read_silver(spark, silver_dir, "products"))
     return {
         "stock_by_product": stock.stock_by_product(inventory, products),

@@ -71,12 +71,18 @@ def read_parts(
     if not tokens:
         return spark.createDataFrame([], schema)
     paths = [f"{folder}/part={t}" for t in tokens]
-    return spark.read.schema(schema).parquet(*paths)
+    # The folder is the base path, so ``part`` (and any folders per value
+    # below it) are read as columns; only the declared ones are kept.
+    parts = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return parts.select(*schema.fieldNames())
 
 
-def write_part(df: DataFrame, folder: str, token: str) -> None:
+def write_part(df: DataFrame, folder: str, token: str, partition_by: str | None = None) -> None:
     """Write one uncommitted part; the folder is new, so nothing existing is replaced."""
-    df.write.mode("errorifexists").parquet(f"{folder}/part={token}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/part={token}")
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

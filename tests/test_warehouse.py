@@ -120,3 +120,17 @@ def test_folder_jobs_use_a_per_source_warehouse(spark, data_root):
     d = f"{data_root}/sf0.001"
     first = _rows(jobs.bronze_load(spark, d))
     assert not bag_difference(first, _rows(jobs.bronze_load(spark, d)))
+
+
+def test_recent_sales_over_silver_prunes_month_folders(spark, data_root, tmp_path):
+    from shelfwise.operators import replenishment
+
+    feed = tables.stock_feed(spark, f"{data_root}/sf0.001")
+    silver = str(tmp_path / "silver")
+    warehouse.silver_load(spark, feed, silver)
+    sales = warehouse.read_silver(spark, silver, "sales", with_month=True)
+    recent = replenishment.recent_sales(sales)
+    rows = _rows(recent)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert not bag_difference(rows, _rows(replenishment.recent_sales(usable_readings(feed))))
