@@ -9,12 +9,30 @@ readings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import demand, kpi, normalize, quality, replenishment, stock, turnover
+from shelfwise.operators import (
+    demand,
+    forecasting,
+    kpi,
+    normalize,
+    quality,
+    replenishment,
+    segmentation,
+    stock,
+    turnover,
+)
 from shelfwise.operators.readings import null_key_quarantine as _null_key_quarantine
 from shelfwise.operators.readings import sized_dimension, usable_readings
-from shelfwise.sources import feed_csv, tables
+from shelfwise.plans import warehouse
+from shelfwise.sources import committed, feed_csv, tables
+
+
+# Last training day and first held-out day of the demand model.
+DEMAND_TRAIN_UNTIL = dt.date(2024, 10, 31)
+DEMAND_HELD_OUT_FROM = dt.date(2024, 11, 1)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,9 +336,6 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good typed records parsed from the delivered lines; bad lines are written to a quarantine."""
-    from shelfwise.plans import warehouse
-    from shelfwise.sources import committed
-
     good, bad = feed_csv.csv_ingest(tables.feed_lines(spark, data_dir))
     folder = f"{warehouse.warehouse_root(spark, data_dir)}/csv_quarantine"
     token = committed.fresh_token()
@@ -335,8 +350,6 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every not-yet-landed batch of the feed once; (batch_id, n_rows, received_at)."""
-    from shelfwise.plans import warehouse
-
     root = warehouse.warehouse_root(spark, data_dir)
     return warehouse.bronze_load(
         spark,
@@ -349,24 +362,18 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the seven silver tables from all landed records; (table_name, n_rows)."""
-    from shelfwise.plans import warehouse
-
     root = warehouse.warehouse_root(spark, data_dir)
     return warehouse.silver_load(spark, tables.stock_feed(spark, data_dir), f"{root}/silver_full")
 
 
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landed batches not applied yet to the incrementally kept silver tables."""
-    from shelfwise.plans import warehouse
-
     root = warehouse.warehouse_root(spark, data_dir)
     return warehouse.incremental_silver_merge(spark, tables.stock_feed(spark, data_dir), f"{root}/silver_incremental")
 
 
 def nightly_inventory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new files, rebuild silver and publish the seven reports; (report_name, n_rows)."""
-    from shelfwise.plans import warehouse
-
     root = warehouse.warehouse_root(spark, data_dir)
     return warehouse.nightly_inventory_refresh(
         spark,
@@ -385,25 +392,18 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfwise.operators import segmentation
-
     return segmentation.store_clustering(*_with_products(spark, data_dir))
 
 
 def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on dates up to 2024-10-31, save the model, write and return predictions from 2024-11-01."""
-    import datetime as dt
-
-    from shelfwise.operators import forecasting
-    from shelfwise.plans import warehouse
-    from shelfwise.sources import committed
-
+    """Train on the earlier dates, save the model, write and return predictions for the held-out dates."""
     root = f"{warehouse.warehouse_root(spark, data_dir)}/demand_model"
     features = forecasting.daily_features(readings(spark, data_dir))
-    model = forecasting.fit_demand_model(features, dt.date(2024, 10, 31))
+    model = forecasting.fit_demand_model(features, DEMAND_TRAIN_UNTIL)
     token = committed.fresh_token()
     model.save(f"{root}/model/part={token}")
-    committed.write_part(forecasting.predict_demand(model, features, dt.date(2024, 11, 1)), f"{root}/predictions", token)
+    predictions = forecasting.predict_demand(model, features, DEMAND_HELD_OUT_FROM)
+    committed.write_part(predictions, f"{root}/predictions", token)
     committed.commit(spark, root, token, "demand_forecast_model")
     return spark.read.parquet(f"{root}/predictions/part={token}")
 
