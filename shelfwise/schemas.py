@@ -46,6 +46,7 @@ def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 STRING, INT, LONG, DOUBLE, DATE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType()
+TIMESTAMP = T.TimestampType()
 PRICE, DISCOUNT = T.DecimalType(10, 2), T.DecimalType(5, 2)
 SERIES_FIELDS = (("store_id", STRING), ("region", STRING), ("product_id", STRING))
 

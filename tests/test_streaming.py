@@ -91,3 +91,25 @@ def test_a_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     epochs.commit_epoch(spark, root, token, 1)
     got = sorted(r.v for r in epochs.read_epochs(spark, root, "data", spark.createDataFrame([], schema).schema).collect())
     assert got == [2, 3]
+
+
+def test_daily_sales_stream_accepts_records_dated_after_arrival(spark, tmp_path):
+    # Records made up for the test; one is dated far after its arrival, which
+    # must neither be lost nor push the watermark past later accepted rows.
+    from shelfwise.schemas import STOCK_FEED_SCHEMA
+    import datetime as dt
+
+    def rec(day, arrived, units, batch):
+        return (day, "S1", "P1", "Food", "North", 5, units, 0, 1.0, None, None, "Sunny", False, None, "Spring", batch,
+                arrived)
+
+    waves = [
+        [rec(dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), 3, 1), rec(dt.date(2024, 3, 1), dt.datetime(2024, 1, 2), 7, 1)],
+        [rec(dt.date(2024, 1, 2), dt.datetime(2024, 1, 3), 4, 2), rec(dt.date(2024, 1, 1), dt.datetime(2024, 1, 20), 9, 3)],
+    ]
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows in waves:
+        spark.createDataFrame(rows, STOCK_FEED_SCHEMA).write.mode("append").parquet(landing)
+        daily_sales.start(spark, landing, out, ckpt).awaitTermination()
+    got = sorted((r.date, r.units_sold, r.n_rows) for r in daily_sales.current_totals(spark, out).collect())
+    assert got == [(dt.date(2024, 1, 1), 3, 1), (dt.date(2024, 1, 2), 4, 1), (dt.date(2024, 3, 1), 7, 1)]
