@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import clean_code
 from shelfwise.functions.csv_fields import clean_line, field_count, parse_failure, split_fields
+from shelfwise.operators.readings import sized_dimension
 from shelfwise.schemas import DECLARED_WIDTHS, FEED_COLUMNS, FEED_FIELDS, SERIES
 
 
@@ -235,10 +236,13 @@ def reading_anomalies(readings: DataFrame, max_z: float = 4.0, max_stock: int =
     """Negative or implausible stock counts and sales spikes, one row per reading and reason.
 
     A spike is more than ``max_z`` sample standard deviations above the
-    series' mean units sold.  Series statistics are aggregated and joined back.
+    series' mean units sold.  Series statistics are aggregated, then joined
+    back to the readings: broadcast when a count proves the statistics small,
+    otherwise with a shuffle join whose skewed partitions adaptive execution
+    splits.
     """
-    stats = readings.groupBy(*SERIES).agg(
-        F.avg("units_sold").alias("_mu"), F.stddev_samp("units_sold").alias("_sd")
+    stats = sized_dimension(
+        readings.groupBy(*SERIES).agg(F.avg("units_sold").alias("_mu"), F.stddev_samp("units_sold").alias("_sd"))
     )
     z = (F.col("units_sold") - F.col("_mu")) / F.col("_sd")
     spike = F.col("units_sold").isNotNull() & (F.col("_sd") > 0) & (z > max_z)

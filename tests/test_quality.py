@@ -50,3 +50,27 @@ def test_text_variants_ignore_case_spaces_and_composition(spark):
         ("category", "caf\u00e9 & bakery"): (2, 2),
         ("region", "north"): (3, 3),
     }
+
+
+def test_reading_anomalies_match_pandas(spark, data_root):
+    from shelfwise.plans import jobs
+
+    readings = jobs.readings(spark, f"{data_root}/odd")
+    got = quality.reading_anomalies(readings).toPandas()
+    raw = readings.select("store_id", "region", "product_id", "date", "inventory_level", "units_sold").toPandas()
+    key = ["store_id", "region", "product_id"]
+    stats = raw.groupby(key)["units_sold"].agg(mu="mean", sd="std").reset_index()
+    rows = raw.merge(stats, on=key)
+    want = []
+    for r in rows.itertuples():
+        level, units = r.inventory_level, r.units_sold
+        if level == level and level is not None and level < 0:
+            want.append((r.store_id, r.region, r.product_id, r.date, "negative_stock"))
+        if level == level and level is not None and level > 1_000_000:
+            want.append((r.store_id, r.region, r.product_id, r.date, "implausible_stock"))
+        if units == units and units is not None and r.sd == r.sd and r.sd > 0 and (units - r.mu) / r.sd > 4:
+            want.append((r.store_id, r.region, r.product_id, r.date, "sales_spike"))
+    have = sorted((r.store_id, r.region, r.product_id, r.date, r.reason) for r in got.itertuples())
+    assert have == sorted(want)
+    spikes = got[got["reason"] == "sales_spike"]
+    assert spikes["z"].notna().all() and got[got["reason"] != "sales_spike"]["z"].isna().all()
