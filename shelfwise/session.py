@@ -13,8 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a production session should carry; AQE re-plans joins and
-# coalesces partitions at runtime and splits skewed join partitions.
+# coalesces partitions at runtime and splits skewed join partitions, and the
+# RocksDB state store keeps large streaming state (deduplication) off the heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
