@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shelfwise.session import checkpoint_root, new_token
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation,
+    and later steps read only the columns they use.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{new_token()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
