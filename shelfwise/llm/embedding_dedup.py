@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.meetings import arrange_meetings, hold_meetings, keep_met, roots
 from shelfwise.llm.storage import stored
 
 # For a pair at cosine 0.93 (distance 0.37) these find 99.8 % of pairs, and more above it.
 TABLES, PROJECTIONS, WIDTH = 64, 16, 2.2
-BLOCK_ROWS = 2048
-_CELL_ROWS = 8192
 
 
 def bucket_keys(vectors: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -42,38 +41,18 @@ def _with_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part.assign(embedding=list(vectors), keys=list(bucket_keys(vectors)))
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches through the symmetric matrix ``linked``."""
-    roots = ids
-    while True:
-        lower = np.minimum(roots, np.where(linked, roots, np.iinfo(np.int64).max).min(axis=1))
-        if (lower == roots).all():
-            return roots
-        roots = lower
-
-
-def _compare(bucket: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links among the rows of one bucket, or between two blocks of a large one."""
-    ids = bucket["class"].to_numpy()
-    vectors = np.stack(bucket["embedding"].to_numpy())
-    linked = vectors @ vectors.T >= threshold
-    np.fill_diagonal(linked, False)
-    if bucket["across"].iloc[0]:
-        block = bucket["block"].to_numpy()
-        linked &= block[:, None] != block[None, :]
-    has_links = linked.any(axis=1)
-    if not has_links.any():
-        return _NO_LINKS
+def _compare(meeting: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Count each vector's links in one meeting and find the smallest class they reach."""
+    vectors = np.stack(meeting["embedding"].to_numpy())
+    linked = keep_met(vectors @ vectors.T >= threshold, meeting)
     # A pair counts in the first table that holds it, so that no link counts twice.
-    keys, first = np.stack(bucket["keys"].to_numpy()), linked.copy()
-    for table in range(bucket["position"].iloc[0]):
+    keys, first = np.stack(meeting["keys"].to_numpy()), linked.copy()
+    for table in range(meeting["position"].iloc[0] if linked.any() else 0):
         first &= keys[:, table][:, None] != keys[:, table][None, :]
-    counts = first.astype(np.float64) @ bucket["copies"].to_numpy(np.float64)
-    found = pd.DataFrame({"class": ids, "n_links": counts.astype(np.int64), "root": _roots(linked, ids)})
-    return found[has_links]
-
-
-_NO_LINKS = pd.DataFrame({"class": [], "n_links": [], "root": []}, dtype="int64")
+    counts = first.astype(np.float64) @ meeting["copies"].to_numpy(np.float64)
+    classes = meeting["class"].to_numpy()
+    found = pd.DataFrame({"class": classes, "n_links": counts.astype(np.int64), "root": roots(linked, classes)})
+    return found[linked.any(axis=1)]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -87,9 +66,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
     have a null label or vec_id link with nothing; nor do vectors of different
     lengths.  An empty table gives no rows.
 
-    Equal vectors are collapsed first.  A bucket with more than ``BLOCK_ROWS``
-    vectors is compared block by block, each pair of blocks as a group of its own,
-    so no task holds a whole large bucket.  Only counts and one root per vector
+    Equal vectors are collapsed first.  A large bucket is compared block by block,
+    so no task holds all of it.  Only counts and one root per vector
     leave a comparison, never all pairs.
     """
     usable = (
@@ -113,35 +91,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
 
     spread = hashed.select("class", "label", F.size("embedding").alias("length"), F.posexplode("keys").alias("position", "key"))
     spread = spread.select("class", "position", F.xxhash64("label", "length", "position", "key").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    members = spread.join(shared, "bucket").select(
-        "*", F.pmod("class", blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    )
-    members = stored(
-        members.select(
-            "class",
-            "position",
-            "block",
-            (F.col("block") != F.col("other")).alias("across"),
-            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        ),
-        "vector-buckets",
-    )
-    cells = max(1, members.count() // _CELL_ROWS)
-
-    def compare_all(cell: pd.DataFrame) -> pd.DataFrame:
-        """Compare within each of the buckets that were dealt to one group."""
-        return pd.concat([_compare(bucket, threshold) for _, bucket in cell.groupby("meeting", sort=False)])
-
-    links = stored(
-        members.join(hashed.select("class", "embedding", "copies", "keys"), "class")
-        .groupBy(F.pmod("meeting", F.lit(cells)))
-        .applyInPandas(compare_all, "class long, n_links long, root long")
-        .groupBy("class", "root")
-        .agg(F.sum("n_links").alias("n_links")),
-        "vector-links",
+    links = hold_meetings(
+        arrange_meetings(spread, "bucket", "class"),
+        hashed.select("class", "embedding", "copies", "keys"),
+        "class",
+        lambda meeting: _compare(meeting, threshold),
+        "class long, n_links long, root long",
     )
+    links = stored(links.groupBy("class", "root").agg(F.sum("n_links").alias("n_links")), "vector-links")
     reached = connected_components(links.select(F.col("class").alias("u"), F.col("root").alias("v")))
     counts = links.groupBy("class").agg(F.sum("n_links").alias("n_links"))
     placed = (

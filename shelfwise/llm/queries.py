@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
+from shelfwise.llm.minhash_dedup import near_duplicates
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.url_filter import judge_urls, rule_table
 
@@ -35,3 +36,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard of bounded size for every document."""
     return assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES)
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of three words."""
+    return near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85)
