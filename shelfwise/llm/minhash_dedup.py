@@ -8,7 +8,7 @@ find candidates, and full shingle sets confirm every link.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -27,19 +27,21 @@ _SIGMAS = 4.5
 _FILTER_BITS = 23
 
 
+_SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
+
+
 def signature(items: np.ndarray) -> np.ndarray:
     """The circulant MinHash coordinates of a set of 64-bit hashes."""
     scrambled = (mix(items) >> np.uint64(32)).astype(np.uint32)
-    out, value, high = np.empty(COORDINATES, dtype=np.uint32), np.empty_like(scrambled), np.empty_like(scrambled)
-    for shift in range(COORDINATES):
-        # The second permutation of all 32-bit numbers, read ``shift`` places on.
-        np.add(scrambled, np.uint32(shift), out=value)
+    lowest = np.full(COORDINATES, 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(scrambled), 1024):
+        # The second permutation of all 32-bit numbers, read one place further on in each row.
+        value = scrambled[start : start + 1024] + _SHIFTS
         for factor, bits in ((0x85EBCA6B, 15), (0xC2B2AE35, 16)):
-            np.multiply(value, np.uint32(factor), out=value)
-            np.right_shift(value, np.uint32(bits), out=high)
-            np.bitwise_xor(value, high, out=value)
-        out[shift] = value.min()
-    return out
+            value *= np.uint32(factor)
+            value ^= value >> np.uint32(bits)
+        np.minimum(lowest, value.min(axis=1), out=lowest)
+    return lowest
 
 
 def _band_keys(coordinates: np.ndarray) -> np.ndarray:
@@ -51,27 +53,29 @@ def _band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 def _set_key(items: np.ndarray) -> int:
     """One number for a whole set."""
-    return int(mix(mix(items).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0]) if len(items) else 0
+    return int(mix(mix(items).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
 
-def _sign(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            items = shingles(word_hashes(text), width)
-            coordinates = signature(items) if len(items) else np.zeros(0, dtype=np.uint32)
-            keys = _band_keys(coordinates) if len(items) else None
-            rows.append((len(items), _set_key(items) if len(items) else None, keys, coordinates.astype(np.uint8).tobytes()))
-        yield pd.DataFrame(rows, columns=["n_shingles", "class", "bands", "sketch"]).assign(doc_id=batch["doc_id"].to_numpy())
+def _sign(texts: pd.Series, width: int) -> pd.DataFrame:
+    """Size, key, band keys and a short sketch of the signature of each text."""
+    rows = []
+    for text in texts:
+        items = shingles(word_hashes(text), width)
+        coordinates = signature(items)
+        rows.append((len(items), _set_key(items), _band_keys(coordinates), coordinates.astype(np.uint8).tobytes()))
+    return pd.DataFrame(rows, columns=["n_shingles", "class", "bands", "sketch"])
 
 
 def _likely(meeting: pd.DataFrame, least: int) -> pd.DataFrame:
     """Join the rows of one bucket whose signatures agree in enough coordinates."""
     classes = meeting["class"].to_numpy()
     sketches = np.frombuffer(b"".join(meeting["sketch"]), dtype=np.uint8).reshape(-1, COORDINATES)
-    agree = np.zeros((len(classes), len(classes)), dtype=np.uint8)
-    for column in sketches.T:
-        agree += column[:, None] == column[None, :]
+    if len(classes) <= 32:
+        agree = np.count_nonzero(sketches[:, None] == sketches[None], axis=2)
+    else:
+        agree = np.zeros((len(classes), len(classes)), dtype=np.uint8)
+        for column in sketches.T:
+            agree += column[:, None] == column[None, :]
     linked = keep_met(agree >= least, meeting)
     return pd.DataFrame({"class": classes, "root": roots(linked, classes)})[linked.any(axis=1)]
 
@@ -137,10 +141,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
       one root per text leaves a comparison.
     * Whole sets are rebuilt from the texts of family members alone.
     """
-    schema = "n_shingles long, class long, bands array<long>, sketch binary, doc_id long"
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(source.mapInPandas(lambda batches: _sign(batches, width), schema), "signatures")
-    classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
+    @F.pandas_udf("n_shingles long, class long, bands array<long>, sketch binary")
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        return _sign(texts, width)
+
+    source = documents.select("doc_id", "text")
+    signed = stored(source.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*"), "signatures")
+    classes = signed.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     classes = stored(classes, "text-classes")
@@ -160,13 +167,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = families.join(classes.select("class", "doc_id"), "class")
     passes = _maybe_among(members, "doc_id")
 
-    def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            items = [shingles(word_hashes(text), width) for text in batch["text"]]
-            yield pd.DataFrame({"class": [_set_key(i) for i in items], "doc_id": batch["doc_id"], "items": [i.view(np.int64) for i in items]})
+    @F.pandas_udf("class long, items array<long>")
+    def rebuild(texts: pd.Series) -> pd.DataFrame:
+        items = [shingles(word_hashes(text), width) for text in texts]
+        return pd.DataFrame({"class": [_set_key(i) for i in items], "items": [i.view(np.int64) for i in items]})
 
-    sets = source.where(passes(_filter_place("doc_id"))).mapInPandas(rebuild, "class long, doc_id long, items array<long>")
-    sets = sets.join(members.select("class", "doc_id"), ["class", "doc_id"]).select("class", "items")
+    sets = source.where(passes(_filter_place("doc_id"))).select("doc_id", rebuild("text").alias("set"))
+    sets = sets.select("doc_id", "set.*").join(members.select("class", "doc_id"), ["class", "doc_id"]).drop("doc_id")
     links = hold_meetings(
         arrange_meetings(families, "family", "class"), sets, "class", lambda meeting: _exact(meeting, percent), "class long, root long"
     )
@@ -177,6 +184,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answer = placed.join(smallest, "component").select("class", "component_id")
     component = F.coalesce("component_id", "doc_id")
-    return signed.select("doc_id", "n_shingles", "class").join(answer, "class", "left").select(
+    return signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(answer, "class", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )

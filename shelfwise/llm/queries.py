@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
 from shelfwise.llm.minhash_dedup import near_duplicates
+from shelfwise.llm.packing import pack
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.url_filter import judge_urls, rule_table
 
@@ -41,3 +44,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of three words."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places in documents that hold a benchmark item."""
+    return find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
