@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.samples import labelled_sample
+from shelfwise.llm.steps import Steps
 from shelfwise.llm.words import mix
 
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, SAMPLE_WORDS = 3_000, 100_000, 48
@@ -50,22 +51,7 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (mix(groups.ravel()) >> np.uint64(48)).astype(np.int64) % _SLOTS, starts * 3
 
 
-class _Steps:
-    """Sequences of different lengths laid out step by step, longest first."""
-
-    def __init__(self, lengths: np.ndarray):
-        order = np.argsort(-lengths, kind="stable")
-        longest = int(lengths.max())
-        self.active = np.searchsorted(-lengths[order], -np.arange(longest), side="left")
-        self.first = np.cumsum(self.active) - self.active
-        lane = np.empty(len(lengths), dtype=np.int64)
-        lane[order] = np.arange(len(lengths))
-        starts = np.cumsum(lengths) - lengths
-        step = np.arange(lengths.sum()) - np.repeat(starts, lengths)
-        self.place = self.first[step] + np.repeat(lane, lengths)
-
-
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probabilities, and the expected number of each transition.
 
     ``scores`` (word, language) and ``transitions`` are logarithms.
@@ -129,7 +115,7 @@ def train_languages(sample: pd.DataFrame, rounds: int = 40) -> LanguageModel | N
     joined = np.add.reduceat(lengths, np.arange(0, len(lengths), 2))
     distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
     number, truth = np.array([distinct[w] for w in words]), np.eye(len(languages))[labels]
-    steps = _Steps(joined)
+    steps = Steps(joined)
     slots, starts = _features(list(distinct))
     owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(slots))))
     inside = np.ones(len(words), dtype=bool)
@@ -173,7 +159,7 @@ def label_words(model: LanguageModel, texts: list[list[bytes]], known: dict[byte
     lengths = [min(_STRETCH, size - at) for size in sizes for at in range(0, size, _STRETCH)]
     if not lengths:
         return [np.zeros((0, len(model.languages)))] * len(texts)
-    found, _ = forward_backward(table[0][number].astype(np.float64), model.transitions, _Steps(np.array(lengths)))
+    found, _ = forward_backward(table[0][number].astype(np.float64), model.transitions, Steps(np.array(lengths)))
     return np.split(found, np.cumsum(sizes)[:-1])
 
 

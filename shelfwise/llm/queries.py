@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
+from shelfwise.llm.language_id import fit_languages, identify_language
 from shelfwise.llm.minhash_dedup import near_duplicates
 from shelfwise.llm.packing import pack
+from shelfwise.llm.recurrent_lm import score_texts
+from shelfwise.llm.samples import held_out
 from shelfwise.llm.sharding import assign_shards
+from shelfwise.llm.toxicity import fit_toxicity, toxicity_score
 from shelfwise.llm.url_filter import judge_urls, rule_table
 
 URL_RULES = [
@@ -55,3 +60,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places in documents that hold a benchmark item."""
     return find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a recurrent language model and a unigram baseline."""
+    return score_texts(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    documents = _table(spark, data_dir, "documents")
+    score = toxicity_score(fit_toxicity(documents, _table(spark, data_dir, "labels")))
+    scored = documents.select("doc_id", held_out(5).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document."""
+    documents = _table(spark, data_dir, "documents")
+    identify = identify_language(fit_languages(documents))
+    found = documents.select("doc_id", held_out(5).alias("held_out"), identify("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

@@ -10,6 +10,7 @@ clearly, and by an amount that grows with what they share.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,13 +24,12 @@ from pyspark.sql.types import DoubleType
 from shelfwise.llm.samples import labelled_sample
 from shelfwise.llm.words import mix
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 10_000, 100_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 6_000, 100_000
 ORDINARY_BYTES, TOXIC_BYTES = 65_536, 8_192
 _WINDOW = re.compile(rb"[a-z\x80-\xff]{1,32}")
 # A beginning tells toxic text if enough toxic texts have it, and it is that much rarer elsewhere.
 _LEAST_PREFIX, _LEAST_DOCUMENTS, _LEAST_SHARE, _LEAST_RATIO = 4, 3, 0.02, 10
 _KNOWN_WINDOWS = 500_000
-_DICTIONARY_WINDOWS = 400_000
 
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(32)], dtype=np.uint64)
@@ -58,17 +58,11 @@ def _lengths(windows: list[bytes], compressor: zstandard.ZstdCompressor) -> np.n
 
 
 def _dictionary(windows: list[bytes], size: int) -> bytes:
-    """Train a dictionary; a sample too small to train on is used as it is."""
-    shuffled = np.random.default_rng(3).permutation(len(windows))[:_DICTIONARY_WINDOWS]
-    windows = [windows[i] for i in shuffled]
-    codes, starts, sizes = _prefix_codes(windows)
-    data = codes.tobytes()
-    step = 50
-    samples = [data[4 * starts[i] : 4 * (starts[min(i + step, len(windows)) - 1] + sizes[min(i + step, len(windows)) - 1])] for i in range(0, len(windows), step)]
-    try:
-        return zstandard.train_dictionary(size, samples, k=24, d=8, level=1).as_bytes()
-    except zstandard.ZstdError:
-        return data[-size:]
+    """Train a dictionary: the most common windows, the commonest at the end, where matches are cheapest."""
+    ranked = sorted(Counter(windows).items(), key=lambda item: (-item[1], item[0]))
+    codes, starts, _ = _prefix_codes([window for window, _ in ranked[: size // 4]])
+    kept = [window for (window, _), start in zip(ranked, starts, strict=False) if 4 * (start + len(window)) <= size]
+    return _prefix_codes(kept[::-1])[0].tobytes()
 
 
 @dataclass
@@ -86,7 +80,7 @@ class ToxicityModel:
             compression_level=1, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False
         )
         pair = [
-            zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), compression_params=settings)
+            zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
             for d in (self.ordinary, self.toxic)
         ]
         return lambda windows: _lengths(windows, pair[0]) - _lengths(windows, pair[1])

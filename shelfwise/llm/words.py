@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -33,8 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _slice_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of the words of one slice, which no word crosses."""
+def _slice_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and last two bytes of the words of one slice, which no word crosses."""
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
@@ -42,20 +42,27 @@ def _slice_hashes(data: np.ndarray) -> np.ndarray:
     up, down = (_UP, _DOWN) if len(data) <= len(_UP) else (_powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data)))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    last = values[ends - 1] + np.where(ends - starts > 1, values[ends - 2], np.uint64(0)) * np.uint64(3)
+    return mix((sums[ends] - sums[starts]) * down[starts]), mix(last)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for every word of ``text`` in order; A-Z count as a-z.
+    """A 64-bit hash for every word of ``text`` in order; A-Z count as a-z."""
+    return words_and_endings(text)[0]
+
+
+def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of ``text`` in order, a 64-bit hash of it and one of its last two bytes; A-Z count as a-z.
 
     Words are runs of anything but space, tab, line feed, vertical tab, form feed
     and carriage return.  Null and empty texts have none.  Long texts are hashed
     slice by slice, so memory beyond the result stays small.
     """
     data = np.frombuffer((text or "").encode(errors="surrogatepass"), dtype=np.uint8)
-    if len(data) <= len(_UP):
-        return _slice_hashes(data) if len(data) else np.zeros(0, dtype=np.uint64)
-    return np.concatenate([_slice_hashes(data[a:b]) for a, b in _cuts(data)])
+    if not len(data):
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
+    parts = [_slice_hashes(data[a:b]) for a, b in _cuts(data)]
+    return parts[0] if len(parts) == 1 else tuple(np.concatenate(both) for both in zip(*parts, strict=True))
 
 
 def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
