@@ -2,7 +2,6 @@
 
 from shelfwise.functions.columns import (
     clean_code,
-    days_between,
     month_text,
     null_safe_differs,
     round_half_away,
@@ -11,7 +10,6 @@ from shelfwise.functions.columns import (
 
 __all__ = [
     "clean_code",
-    "days_between",
     "month_text",
     "null_safe_differs",
     "round_half_away",

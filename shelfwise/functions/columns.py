@@ -44,11 +44,6 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.when(d != 0, n.cast("double") / d.cast("double"))
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(_col(end), _col(start))
-
-
 def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     """True when two values differ, treating NULL versus a value as a difference."""
     return ~_col(a).eqNullSafe(_col(b))

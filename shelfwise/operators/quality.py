@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import clean_code
 from shelfwise.functions.csv_fields import clean_line, field_count, parse_failure, split_fields
-from shelfwise.operators.readings import sized_dimension
 from shelfwise.schemas import DECLARED_WIDTHS, FEED_COLUMNS, FEED_FIELDS, SERIES
 
 
@@ -98,9 +97,14 @@ def foreign_key_orphans(feed: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def duplicate_records(feed: DataFrame) -> DataFrame:
-    """Records whose 15 fields occur on several rows, with copies and distinct files."""
+    """Records whose 15 fields occur on several rows, with copies and distinct files.
+
+    Equal records are brought together once; both counts then need no other shuffle.
+    """
     return (
-        feed.groupBy(*FEED_COLUMNS)
+        feed.select(*FEED_COLUMNS, "batch_id")
+        .repartition(*FEED_COLUMNS)
+        .groupBy(*FEED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("batch_id").alias("n_batches"))
         .where(F.col("n_copies") >= 2)
     )
@@ -207,8 +211,8 @@ def type_violations(feed: DataFrame, lines: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def _normal_form(values: pd.Series) -> pd.Series:
-    """Unicode NFC, edge white space removed, lower case."""
-    return values.str.normalize("NFC").str.strip().str.lower()
+    """Unicode NFC, edge white space removed, lower case; lower case can need composing again."""
+    return values.str.normalize("NFC").str.strip().str.lower().str.normalize("NFC")
 
 
 def text_variant_audit(feed: DataFrame) -> DataFrame:
@@ -237,13 +241,10 @@ def reading_anomalies(readings: DataFrame, max_z: float = 4.0, max_stock: int =
 
     A spike is more than ``max_z`` sample standard deviations above the
     series' mean units sold.  Series statistics are aggregated, then joined
-    back to the readings: broadcast when a count proves the statistics small,
-    otherwise with a shuffle join whose skewed partitions adaptive execution
-    splits.
+    back to the readings; adaptive execution picks the join by measured size and
+    splits skewed partitions.
     """
-    stats = sized_dimension(
-        readings.groupBy(*SERIES).agg(F.avg("units_sold").alias("_mu"), F.stddev_samp("units_sold").alias("_sd"))
-    )
+    stats = readings.groupBy(*SERIES).agg(F.avg("units_sold").alias("_mu"), F.stddev_samp("units_sold").alias("_sd"))
     z = (F.col("units_sold") - F.col("_mu")) / F.col("_sd")
     spike = F.col("units_sold").isNotNull() & (F.col("_sd") > 0) & (z > max_z)
     reasons = F.filter(

@@ -8,7 +8,6 @@ Repeated records are kept: facts are bags, not sets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,20 +68,3 @@ def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
     shuffle join (with skew splitting) when it does not.
     """
     return df.drop("category").join(products.select("product_id", "category"), "product_id", "left")
-
-
-# Largest dimension (in rows) that is broadcast to every task; one product
-# row is a code and a category, so this bound keeps the broadcast small.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def sized_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The dimension, marked for broadcast only when a count proves it small.
-
-    The dimension is persisted (memory, spilling to disk) and counted once;
-    above ``max_rows`` it is joined with a shuffle join instead.  A derived
-    dimension's size cannot be estimated from the scan it comes from, so the
-    check is explicit rather than left to the planner's estimate.
-    """
-    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept

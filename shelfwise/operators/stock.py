@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.readings import with_category
-from shelfwise.schemas import SERIES
+from shelfwise.schemas import FEED_COLUMNS, SERIES
 
 
 def _latest_first() -> Window:
@@ -178,7 +178,8 @@ def stock_asof_month_end(readings: DataFrame, through: str = "2024-12-31") -> Da
 
     Each series is reduced to its last reading per month first; the months
     from its first reading through ``through`` are generated per series and
-    the last known reading is carried forward over the months without one.
+    the last known reading is carried forward over the months without one.  A
+    series first read after ``through`` has no rows.
     """
     month_last = Window.partitionBy(*SERIES, "_month").orderBy(
         F.col("date").desc(), F.col("inventory_level").asc_nulls_last()
@@ -193,6 +194,7 @@ def stock_asof_month_end(readings: DataFrame, through: str = "2024-12-31") -> Da
     months = (
         per_month.groupBy(*SERIES)
         .agg(F.min("_month").alias("_first"))
+        .where(F.col("_first") <= F.lit(through).cast("date"))
         .select(
             *SERIES,
             F.explode(
@@ -238,9 +240,10 @@ def stock_reconciliation(readings: DataFrame) -> DataFrame:
     inventory_level - expected_level``: negative values suggest shrinkage,
     positive ones unbooked receipts.  ``gap_days`` shows how many days the
     comparison spans; movements on days without a count are not in the
-    feed, so only one-day gaps are strict checks.
+    feed, so only one-day gaps are strict checks.  A record that a resent file
+    repeats counts once.
     """
-    daily = readings.groupBy(*SERIES, "date").agg(
+    daily = readings.select(*FEED_COLUMNS).distinct().groupBy(*SERIES, "date").agg(
         F.min("inventory_level").alias("inventory_level"),
         F.sum("units_ordered").cast("long").alias("units_ordered"),
         F.sum("units_sold").cast("long").alias("units_sold"),

@@ -1,8 +1,8 @@
 """Report and audit jobs over a folder of landed tables.
 
 Every job takes a session and the folder holding ``stock_feed``,
-``feed_batches`` and ``feed_lines`` and returns a lazy DataFrame; nothing is
-collected.  Reports read the usable readings of ``stock_feed`` and take
+``feed_batches`` and ``feed_lines`` and returns a DataFrame.  Reports are lazy; jobs
+that publish a table write it first.  Reports read the usable readings of ``stock_feed`` and take
 product attributes from the product dimension derived from the same
 readings.
 """
@@ -25,7 +25,7 @@ from shelfwise.operators import (
     turnover,
 )
 from shelfwise.operators.readings import null_key_quarantine as _null_key_quarantine
-from shelfwise.operators.readings import sized_dimension, usable_readings
+from shelfwise.operators.readings import usable_readings
 from shelfwise.plans import warehouse
 from shelfwise.sources import committed, feed_csv, tables
 
@@ -42,7 +42,14 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     r = readings(spark, data_dir)
-    return r, sized_dimension(normalize.dim_products(r))
+    return r, normalize.dim_products(r)
+
+
+def _write_quarantine(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> None:
+    folder = f"{warehouse.warehouse_root(spark, data_dir)}/{name}"
+    token = committed.fresh_token()
+    committed.write_part(rows, folder, token)
+    committed.commit(spark, folder, token, name)
 
 
 # Silver dimensions and facts.
@@ -89,8 +96,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records with a missing key part, unchanged, plus the failing check."""
-    return _null_key_quarantine(tables.stock_feed(spark, data_dir))
+    """Landed records with a missing key part, unchanged, plus the failing check; also written to a quarantine."""
+    bad = _null_key_quarantine(tables.stock_feed(spark, data_dir))
+    _write_quarantine(spark, data_dir, "null_key_quarantine", bad)
+    return bad
 
 
 # Stock reports.
@@ -224,7 +233,7 @@ def turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month change of each series' turnover ratio; a gap month gives NULL."""
-    return turnover.turnover_trend(*_with_products(spark, data_dir))
+    return turnover.turnover_trend(readings(spark, data_dir))
 
 
 # KPIs.
@@ -404,10 +413,7 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good typed records parsed from the delivered lines; bad lines are written to a quarantine."""
     good, bad = feed_csv.csv_ingest(tables.feed_lines(spark, data_dir))
-    folder = f"{warehouse.warehouse_root(spark, data_dir)}/csv_quarantine"
-    token = committed.fresh_token()
-    committed.write_part(bad, folder, token)
-    committed.commit(spark, folder, token, "csv_ingest")
+    _write_quarantine(spark, data_dir, "csv_quarantine", bad)
     return good
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from shelfwise.functions import month_text
 from shelfwise.operators import kpi, normalize, replenishment, stock, turnover
 from shelfwise.operators.ordering import dense_ids
-from shelfwise.operators.readings import null_key_quarantine, sized_dimension, usable_readings
+from shelfwise.operators.readings import null_key_quarantine, usable_readings
 from shelfwise.schemas import STOCK_FEED_COLUMNS, STOCK_FEED_SCHEMA
 from shelfwise.sources import committed, feed_csv
 
@@ -82,9 +82,13 @@ def _schema(name: str) -> T.StructType:
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the warehouse fed from ``data_dir``, inside the session's warehouse location.
 
-    Two different source folders never share landed batches.
+    Two different source folders never share landed batches.  On a cluster the
+    location must be set: Spark's default is a folder of the local machine, which
+    executors do not share.
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and base.startswith("file:") and base.endswith("/spark-warehouse"):
+        raise RuntimeError("spark.sql.warehouse.dir must name a folder shared by all executors")
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base}/shelfwise/{digest}"
 
@@ -352,7 +356,7 @@ def silver_reports(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]
     """The seven inventory reports computed from the silver tables."""
     inventory = read_silver(spark, silver_dir, "inventory", with_month=True)
     sales = read_silver(spark, silver_dir, "sales", with_month=True)
-    products = sized_dimension(read_silver(spark, silver_dir, "products"))
+    products = read_silver(spark, silver_dir, "products")
     return {
         "stock_by_product": stock.stock_by_product(inventory, products),
         "stock_by_region": stock.stock_by_region(inventory, products),

@@ -84,16 +84,3 @@ FEED_LINES_SCHEMA = T.StructType(
 # A series is one product in one store and region; a store code may occur in
 # several regions, so the region is part of every store key.
 SERIES = ["store_id", "region", "product_id"]
-
-# Primary keys of the silver tables.
-PRIMARY_KEYS = {
-    "stores": ["store_id", "region"],
-    "products": ["product_id"],
-    "inventory": ["inventory_id"],
-    "sales": ["sale_id"],
-    "orders": ["order_id"],
-    "weather": ["store_id", "region", "date"],
-    "forecasts": ["forecast_id"],
-}
-
-SILVER_TABLES = ["stores", "products", "inventory", "sales", "orders", "weather", "forecasts"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.session import new_token
@@ -50,20 +51,22 @@ def commit_log(spark: SparkSession, root: str) -> list[tuple[int, str, str | Non
     return [(r.seq, r.token, r.detail) for r in log.orderBy("seq").collect()]
 
 
+def latest(spark: SparkSession, root: str) -> tuple[int, str, str | None] | None:
+    """The last committed row of ``root``; one row reaches the driver, however many runs there were."""
+    log = _read_or_none(spark, f"{root}/_commits", LOG_SCHEMA)
+    row = None if log is None else log.agg(F.max(F.struct("seq", "token", "detail")).alias("last")).first()["last"]
+    return None if row is None else (row["seq"], row["token"], row["detail"])
+
+
 def commit(spark: SparkSession, root: str, token: str, detail: str | None = None) -> int:
     """Append the commit row of ``token``; its data must already be written."""
-    entries = commit_log(spark, root)
-    seq = (entries[-1][0] + 1) if entries else 1
+    last = latest(spark, root)
+    seq = last[0] + 1 if last else 1
     row = spark.createDataFrame([(seq, token, detail)], LOG_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return seq
 
 
-def latest(spark: SparkSession, root: str) -> tuple[int, str, str | None] | None:
-    entries = commit_log(spark, root)
-    return entries[-1] if entries else None
-
-
 def read_parts(
     spark: SparkSession, folder: str, tokens: list[str], schema: T.StructType
 ) -> DataFrame:
@@ -83,8 +86,3 @@ def write_part(df: DataFrame, folder: str, token: str, partition_by: str | None
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{folder}/part={token}")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-

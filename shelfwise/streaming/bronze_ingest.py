@@ -8,6 +8,8 @@ good records and quarantined lines once per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,20 +39,29 @@ QUARANTINE_SCHEMA = T.StructType(
 def start(
     spark: SparkSession,
     landing_dir: str,
-    batches: DataFrame,
+    read_batches: Callable[[], DataFrame],
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``batches`` (one row per delivered file) gives arrival times."""
+    """Start the ingest stream.
+
+    ``read_batches`` reads the table with one row per delivered file, which gives
+    arrival times.  It is called for every micro-batch, so files registered while
+    the stream runs are found.  Lines of a file that is not registered yet fail
+    their micro-batch, which the restarted stream repeats; no line is lost.
+    """
     reader = spark.readStream.schema(FEED_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing_dir)
-    arrivals = batches.select("batch_id", "received_at")
 
     def land(micro: DataFrame, epoch: int) -> None:
+        arrivals = read_batches().select("batch_id", "received_at")
+        unknown = micro.select("batch_id").dropna().distinct().join(arrivals, "batch_id", "left_anti").limit(5).collect()
+        if unknown:
+            raise LookupError(f"files not registered yet: {[row['batch_id'] for row in unknown]}")
         good, bad = feed_csv.csv_ingest(micro)
         token = committed.fresh_token()
         committed.write_part(feed_csv.with_arrival(good, arrivals), f"{out_dir}/bronze", token)

@@ -3,8 +3,9 @@
 A reading is accepted when it arrives at most ``max_late_days`` days after
 its business date.  The aggregation's event time is the business date, or
 the arrival day for a record dated after its arrival, so it never runs ahead
-of the files received; a watermark of ``max_late_days`` on it then drops
-state only for dates that can no longer receive accepted readings.  Updated
+of the files received.  Spark also drops rows that lie exactly on the
+watermark, so it trails by one day more than ``max_late_days``: state goes only
+for dates that can no longer receive accepted readings.  Updated
 totals are written per micro-batch; the current table keeps the last emitted
 total of every group and adds up the groups of each date.
 """
@@ -45,7 +46,7 @@ def start(
     )
     totals = (
         accepted.withColumn("event_time", F.least("date", F.to_date("received_at")).cast("timestamp"))
-        .withWatermark("event_time", f"{max_late_days} days")
+        .withWatermark("event_time", f"{max_late_days + 1} days")
         .groupBy("store_id", "region", "date", "event_time")
         .agg(F.sum("units_sold").alias("units_sold"), F.count(F.lit(1)).alias("n_rows"))
     )

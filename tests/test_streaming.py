@@ -70,7 +70,7 @@ def test_bronze_ingest_stream_equals_batch_parse(spark, data_root, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
-        bronze_ingest.start(spark, landing, batches, out, ckpt).awaitTermination()
+        bronze_ingest.start(spark, landing, lambda: tables.feed_batches(spark, d), out, ckpt).awaitTermination()
 
     _waves(spark, lines, landing, run, "week")
     good, bad = feed_csv.csv_ingest(tables.feed_lines(spark, d))
