@@ -10,6 +10,7 @@ next round follows.
 from __future__ import annotations
 
 import bisect
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -25,14 +26,14 @@ from shelfwise.llm.storage import stored
 END_ID = 0
 _CACHED_WORDS = 300_000
 _GROUP_TEXTS = 64
-_STOP = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
+_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=\s)")
 
 
 def _plain(text: str) -> bytes:
-    """The text in lower case, as the tokenizer has it, with commas and full stops after letters set apart."""
+    """The text in lower case, as the tokenizer has it, with punctuation at the end of words set apart."""
     data = text.encode()
     # Names of special tokens only count as they are written.
-    return data if b"<|" in data else _STOP.sub(rb" \1", data.lower())
+    return data if b"<|" in data else _MARKS.sub(rb" \1", data.lower())
 
 
 @lru_cache(maxsize=2)
@@ -40,6 +41,8 @@ def _word_encoder(tokenizer_file: str):
     """A function from texts to little-endian 32-bit token ids; it remembers the ids of recent words."""
     from tokenizers import Tokenizer
 
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[bytes, bytes] = {}
 
