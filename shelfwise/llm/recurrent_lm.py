@@ -155,13 +155,16 @@ def train_model(texts: list[str], common: np.ndarray, passes: int = 2) -> Recurr
     order = np.argsort(common)
     rng = np.random.default_rng(4)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    weights = {
+    model = RecurrentModel(common[order], order, {})
+    documents = [model.inputs(*_tokens(text)) for text in texts]
+    # The biases start at the logarithms of the sample's counts, so that the network only learns what context adds.
+    seen = np.bincount(np.concatenate(documents or [order[:0]]), minlength=_COMMON + ENDINGS).astype(np.float32) + 0.1
+    words = seen[:_COMMON].reshape(CLASSES, CLASS_WORDS)
+    model.weights = weights = {
         "input": draw(_COMMON + ENDINGS, 3 * HIDDEN), "carry": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, CLASSES + ENDINGS), "class_bias": draw(CLASSES + ENDINGS),
-        "word": draw(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": draw(CLASSES, CLASS_WORDS),
+        "class": draw(HIDDEN, CLASSES + ENDINGS), "class_bias": np.log(np.concatenate([words.sum(axis=1), seen[_COMMON:]])),
+        "word": draw(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.log(words),
     }
-    model = RecurrentModel(common[order], order, weights)
-    documents = [model.inputs(*_tokens(text)) for text in texts]
     if not documents:
         return model
     _, inputs, fresh, steps = _laid_out(documents, TRAIN_LANES)
