@@ -128,7 +128,10 @@ def _telling(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[list[bytes],
 
 def train_toxicity(sample: pd.DataFrame) -> ToxicityModel | None:
     """Fit a model to ``sample`` (text, label 0 or 1); None if either kind or anything telling is missing."""
-    texts, toxic = [_windows(text) for text in sample["text"]], sample["label"].to_numpy() == 1
+    # Equal windows share one object, which keeps the sample small in memory.
+    shared: dict[bytes, bytes] = {}
+    texts = [[shared.setdefault(w, w) for w in _windows(text)] for text in sample["text"]]
+    toxic = sample["label"].to_numpy() == 1
     if not any(w for w, t in zip(texts, toxic, strict=True) if t) or not any(w for w, t in zip(texts, toxic, strict=True) if not t):
         return None
     ordinary, telling = _telling(texts, toxic)
