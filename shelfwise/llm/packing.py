@@ -13,6 +13,7 @@ import bisect
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from functools import lru_cache
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.storage import stored
 
 END_ID = 0
-_CACHED_WORDS = 300_000
-_GROUP_TEXTS = 64
+_CACHED_WORDS = 600_000
+_GROUP_TEXTS = 256
 _MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=\s)")
 
 
@@ -38,7 +39,7 @@ def _plain(text: str) -> bytes:
 
 @lru_cache(maxsize=2)
 def _word_encoder(tokenizer_file: str):
-    """A function from texts to little-endian 32-bit token ids; it remembers the ids of recent words."""
+    """A function from texts to the bytes of 32-bit token ids; it remembers the ids of recent words."""
     from tokenizers import Tokenizer
 
     # Spark already runs a task on every core.
@@ -49,15 +50,16 @@ def _word_encoder(tokenizer_file: str):
     def encode(texts: list[str]) -> list[bytes]:
         # The tokenizer never joins characters across white space, so words can be encoded one by one.
         split = [_plain(text).split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
+        used = set().union(*split)
+        new = list(used.difference(known))
         if len(known) + len(new) > _CACHED_WORDS:
             known.clear()
-            new = list({word for words in split for word in words})
+            new = list(used)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
             for word, found in zip(part, tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+                known[word] = array("I", found.ids).tobytes()
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
