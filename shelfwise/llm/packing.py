@@ -10,8 +10,8 @@ next round follows.
 from __future__ import annotations
 
 import bisect
+import itertools
 import os
-import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -23,50 +23,143 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
+from shelfwise.llm.words import run_hashes, slices
 
 END_ID = 0
-_CACHED_WORDS = 600_000
 _GROUP_TEXTS = 256
-_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=\s)")
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 8_000_000
+_WORD_END = "</w>"
 
+_SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE, _OTHER = range(6)
+_KINDS = np.full(256, _OTHER, dtype=np.uint8)
+_KINDS[:128] = _MARK
+_KINDS[ord("'")] = _APOSTROPHE
+_KINDS[[0x20, *range(0x09, 0x0E)]] = _SPACE
+_KINDS[ord("0") : ord("9") + 1] = _DIGIT
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = _LETTER
 
-def _plain(text: str) -> bytes:
-    """The text in lower case, as the tokenizer has it, with punctuation at the end of words set apart."""
-    data = text.encode()
-    # Names of special tokens only count as they are written.
-    return data if b"<|" in data else _MARKS.sub(rb" \1", data.lower())
 
+def _splits(left: int, right: int) -> bool:
+    """Whether the tokenizer always splits between two neighbouring bytes of these kinds."""
+    if _SPACE in (left, right):
+        return True
+    if _OTHER in (left, right):
+        return False
+    # An apostrophe can belong to the letters after it, as in 's.
+    return _DIGIT in (left, right) or (left == _LETTER) != (right == _LETTER) and (left, right) != (_APOSTROPHE, _LETTER)
 
-@lru_cache(maxsize=2)
-def _word_encoder(tokenizer_file: str):
-    """A function from texts to the bytes of 32-bit token ids; it remembers the ids of recent words."""
-    from tokenizers import Tokenizer
 
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, bytes] = {}
+_SPLITS = np.array([_splits(pair >> 3, pair & 7) for pair in range(64)])
 
-    def encode(texts: list[str]) -> list[bytes]:
-        # The tokenizer never joins characters across white space, so words can be encoded one by one.
-        split = [_plain(text).split() for text in texts]
-        used = set().union(*split)
-        new = list(used.difference(known))
-        if len(known) + len(new) > _CACHED_WORDS:
-            known.clear()
-            new = list(used)
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False), strict=True):
-                known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    return encode
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that can be encoded one by one."""
+    kinds = np.zeros(len(data) + 2, dtype=np.uint8)
+    kinds[1:-1] = _KINDS[data]
+    edges = np.flatnonzero(_SPLITS[kinds[:-1] << 3 | kinds[1:]])
+    word = kinds[edges + 1] != _SPACE
+    return edges[word], edges[1:][word[:-1]]
+
+
+class _WordEncoder:
+    """Encodes texts word by word and remembers the ids of recent words.
+
+    Words are known by 64-bit hashes.  Each has one slot, which a later word may take over.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids = array("I")
+        self.hashes = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
+        self.first, self.size = np.zeros((2, 1 << _SLOT_BITS), dtype=np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Append the ids of ``words`` to those remembered; return how many each has."""
+        sizes = np.zeros(len(words), dtype=np.int64)
+        simple = [at for at, word in enumerate(words) if word.isalpha()]
+        ids = np.array(self._encode([" ".join([words[at] for at in simple])])[0], dtype=np.uint32)
+        ends = np.flatnonzero(self.ends[ids])
+        if len(ends) == len(simple):
+            sizes[simple] = np.diff(ends, prepend=-1)
+        else:
+            simple, ids = [], ids[:0]
+        # Letters and marks in one word can have several ends.
+        rest = np.setdiff1d(np.arange(len(words)), simple).tolist()
+        found = self._encode([words[at] for at in rest])
+        sizes[rest] = [len(one) for one in found]
+        owner = np.concatenate([np.repeat(simple, sizes[simple]), np.repeat(rest, sizes[rest])])
+        ids = np.concatenate([ids, np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32)])
+        self.ids.frombytes(ids[np.argsort(owner, kind="stable")].tobytes())
+        return sizes
+
+    def _slice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the words of one slice, their numbers of ids, and all ids."""
+        if len(self.ids) > _REMEMBERED_IDS:
+            self._forget()
+        starts, ends = _words(data)
+        hashes = run_hashes(data, starts, ends)
+        slots = hashes >> np.uint64(64 - _SLOT_BITS)
+        first, size = self.first[slots], self.size[slots]
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(new):
+            known = len(self.ids)
+            found, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            example = new[example]
+            places = zip(starts[example].tolist(), ends[example].tolist(), strict=True)
+            raw = data.tobytes()
+            sizes = self._learn([raw[a:b].decode() for a, b in places])
+            firsts = known + np.cumsum(sizes) - sizes
+            first[new], size[new] = firsts[which], sizes[which]
+            taken = slots[example]
+            self.hashes[taken], self.first[taken], self.size[taken] = found, firsts, sizes
+        before = np.cumsum(size) - size
+        ids = np.frombuffer(self.ids, dtype=np.uint32) if len(self.ids) else np.zeros(0, dtype=np.uint32)
+        return starts, size, ids[np.repeat(first - before, size) + np.arange(size.sum())]
+
+    def _special(self, text: bytes) -> bytes:
+        """Encode a text that may name special tokens, which only count as they are written."""
+        words = [word.decode() for word in text.split()]
+        parts = (self._encode(words[start : start + 20_000]) for start in range(0, len(words), 20_000))
+        return b"".join(array("I", ids).tobytes() for part in parts for ids in part)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The 32-bit ids of each text."""
+        raw = [text.encode() for text in texts]
+        special = {at: self._special(text) for at, text in enumerate(raw) if b"<|" in text}
+        plain = [b"" if at in special else text for at, text in enumerate(raw)]
+        data = np.frombuffer(b"\n".join([*plain, b""]), dtype=np.uint8)
+        starts, sizes, ids = [], [], []
+        for a, b in slices(data):
+            found = self._slice(data[a:b])
+            starts.append(found[0] + a)
+            sizes.append(found[1])
+            ids.append(found[2].tobytes())
+        ends = np.cumsum([len(text) + 1 for text in plain])
+        until = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])[np.searchsorted(np.concatenate(starts), ends)] * 4
+        joined = b"".join(ids)
+        return [special.get(at, joined[a:b]) for at, (a, b) in enumerate(itertools.pairwise([0, *until.tolist()]))]
+
+
+word_encoder = lru_cache(maxsize=1)(_WordEncoder)
 
 
 def _pieces(texts: pd.Series, tokenizer_file: str, length: int) -> pd.Series:
     """The pieces of each text as (start, length, crc32 of the ids)."""
-    encode, out, end = _word_encoder(tokenizer_file), [], np.array([END_ID], dtype="<u4").tobytes()
+    encode, out, end = word_encoder(tokenizer_file), [], np.array([END_ID], dtype="<u4").tobytes()
     texts = texts.fillna("").tolist()
     for first in range(0, len(texts), _GROUP_TEXTS):
         for ids in encode(texts[first : first + _GROUP_TEXTS]):

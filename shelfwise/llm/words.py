@@ -33,17 +33,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of bytes from ``starts`` to ``ends``; A-Z count as a-z."""
+    up, down = (_UP, _DOWN) if len(data) <= len(_UP) else (_powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data)))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def _slice_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and last two bytes of the words of one slice, which no word crosses."""
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    values = _BYTE_VALUES[data]
-    up, down = (_UP, _DOWN) if len(data) <= len(_UP) else (_powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data)))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(data)], out=sums[1:])
-    last = values[ends - 1] + np.where(ends - starts > 1, values[ends - 2], np.uint64(0)) * np.uint64(3)
-    return mix((sums[ends] - sums[starts]) * down[starts]), mix(last)
+    before = np.where(ends - starts > 1, _BYTE_VALUES[data[ends - 2]], np.uint64(0))
+    return run_hashes(data, starts, ends), mix(_BYTE_VALUES[data[ends - 1]] + before * np.uint64(3))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -61,11 +64,12 @@ def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer((text or "").encode(errors="surrogatepass"), dtype=np.uint8)
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
-    parts = [_slice_hashes(data[a:b]) for a, b in _cuts(data)]
+    parts = [_slice_hashes(data[a:b]) for a, b in slices(data)]
     return parts[0] if len(parts) == 1 else tuple(np.concatenate(both) for both in zip(*parts, strict=True))
 
 
-def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+def slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut ``data`` at white space into slices of bounded size, unless one word is longer."""
     start = 0
     while start < len(data):
         end = start + len(_UP)

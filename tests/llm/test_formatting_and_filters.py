@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfwise.llm.chat_format import expand_replies, read_back
-from shelfwise.llm.packing import best_fit, pack
+from shelfwise.llm.packing import best_fit, pack, word_encoder
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.url_filter import judge_urls, rule_table
 
@@ -87,6 +87,18 @@ def test_best_fit_places_every_piece_once_without_holes(counts):
         assert len(sequences) <= 2 * -(-sum(s * n for s, n in counts.items()) // 64)
 
 
+# Pieces at whose borders a tokenizer may split, join or fold.
+PIECES = ["a", "S", "T", "re", "'", "'s", "-", ",", "1", "23", "é", "\u0301", "İ", "K", " ", "\n", "\u0085", "\u00a0", "\0", "\x1c", ";", "Σ", "中", "½", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=5))
+def test_texts_encoded_word_by_word_equal_whole_texts(texts):
+    encoder = word_encoder(TOKENIZER)
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == whole
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     texts = ["One two, three. " * 40, None, "", "l'été <|endoftext|>a\x85b\x1cc don't! 12", "Σας ΟΔΟΣ", "x", "same", "same"]
     found = pack(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCUMENTS), TOKENIZER, length=32).collect()
