@@ -1,8 +1,9 @@
 """Dense numbering and running totals over a total order, without a global window.
 
 A window without PARTITION BY runs in a single task.  These helpers instead
-range-partition the data, write it once to the shared checkpoint folder so
-that its partitions are fixed even if executors are lost, count each
+range-partition the data, write it once as Parquet to the shared checkpoint
+folder with the place of every row, so that the order is fixed even if
+executors are lost and later steps read only their columns, count each
 partition, and add the counts of all earlier partitions.  Only the per-
 partition totals (one row per partition, bounded by the partition count) are
 broadcast.
@@ -15,14 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root
+from shelfwise.session import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _placed(df: DataFrame) -> DataFrame:
+    """Store ``df`` with the partition (_pid) and position (_pos) that each row was written from."""
+    rows = stored(df.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    return rows.withColumns(
+        {"_pid": F.shiftright("_place", _ROW_BITS), "_pos": F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)}
+    ).drop("_place")
 
 
 def _partition_offsets(tagged: DataFrame, value: str | None) -> DataFrame:
@@ -52,10 +56,7 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence[str | Column] | None =
         df = spread.repartitionByRange(*order_cols, F.col("_tie")).sortWithinPartitions(
             *order_cols, F.col("_tie")
         ).drop("_tie")
-    stable = _stable(df)
-    tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
-    )
+    tagged = _placed(df)
     offsets = _partition_offsets(tagged, None)
     numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         id_col, (F.col("_n_before") + F.col("_pos") + 1).cast("long")
@@ -71,9 +72,9 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out_col: s
     partitions are added from a per-partition table.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = _stable(ranged).withColumn("_pid", F.spark_partition_id())
+    tagged = _placed(ranged)
     offsets = _partition_offsets(tagged, value)
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("_local", F.sum(value).over(within))
     return (
         local.join(F.broadcast(offsets), "_pid")

@@ -271,9 +271,11 @@ def merge_silver(
         pending = pending.join(first_batches, "batch_id", "left_semi")
 
     token = committed.fresh_token()
-    # Usable rows are numbered once; the numbering checkpoints them to the
-    # shared folder, and dimensions and facts are both read from that copy.
-    numbered = dense_ids(usable_readings(pending).select(*STOCK_FEED_COLUMNS), "_row")
+    # Usable rows are brought together by month and numbered once; the numbering
+    # stores them in the shared folder, and dimensions and facts are both read from
+    # that copy.  Each month's facts then take as many files as their size needs.
+    by_month = usable_readings(pending).withColumn("_month", month_text("date")).hint("rebalance", F.col("_month"))
+    numbered = dense_ids(by_month.select(*STOCK_FEED_COLUMNS), "_row")
     dims = _merge_dimensions(spark, silver_dir, snap, numbered)
     # One row per calendar month of the new readings: at most the months of the date range.
     months = [r[0] for r in numbered.select(month_text("date")).distinct().collect()]
