@@ -83,22 +83,24 @@ def _likely(meeting: pd.DataFrame, least: int) -> pd.DataFrame:
 def _exact(meeting: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Join the rows of one family whose whole sets are similar enough."""
     meeting = meeting.drop_duplicates("class")
-    classes, sizes = meeting["class"].to_numpy(), meeting["items"].map(len).to_numpy()
-    _, column, uses = np.unique(np.concatenate(meeting["items"].to_numpy()), return_inverse=True, return_counts=True)
+    classes, sizes = meeting["class"].to_numpy(), meeting["items"].map(len).to_numpy() // 8
+    items = np.frombuffer(b"".join(meeting["items"]), dtype=np.int64)
+    _, column, uses = np.unique(items, return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(classes)), sizes)
     shared = uses[column] > 1
     row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     both = np.zeros((len(classes), len(classes)), dtype=np.float32)
-    step = 4096
+    step = 1024
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         part = slice(*np.searchsorted(column, [first, first + step]))
         holds = np.zeros((len(classes), step), dtype=np.float32)
         holds[row[part], column[part] - first] = 1
         both += holds @ holds.T
-    union = sizes[:, None] + sizes[None, :] - both.astype(np.int64)
-    linked = keep_met(100 * both.astype(np.int64) >= percent * union, meeting)
+    # 100 * both >= percent * (all - both)
+    both = both.astype(np.int64) * (100 + percent)
+    linked = keep_met(both >= percent * (sizes[:, None] + sizes[None, :]), meeting)
     return pd.DataFrame({"class": classes, "root": roots(linked, classes)})[linked.any(axis=1)]
 
 
@@ -167,10 +169,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = families.join(classes.select("class", "doc_id"), "class")
     passes = _maybe_among(members, "doc_id")
 
-    @F.pandas_udf("class long, items array<long>")
+    @F.pandas_udf("class long, items binary")
     def rebuild(texts: pd.Series) -> pd.DataFrame:
         items = [shingles(word_hashes(text), width) for text in texts]
-        return pd.DataFrame({"class": [_set_key(i) for i in items], "items": [i.view(np.int64) for i in items]})
+        return pd.DataFrame({"class": [_set_key(i) for i in items], "items": [i.tobytes() for i in items]})
 
     sets = source.where(passes(_filter_place("doc_id"))).select("doc_id", rebuild("text").alias("set"))
     sets = sets.select("doc_id", "set.*").join(members.select("class", "doc_id"), ["class", "doc_id"]).drop("doc_id")
