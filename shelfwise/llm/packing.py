@@ -12,15 +12,17 @@ from __future__ import annotations
 import bisect
 import itertools
 import os
-import zlib
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shelfwise.llm.words import run_hashes, slices
 from shelfwise.session import stored
@@ -157,18 +159,22 @@ class _WordEncoder:
 word_encoder = lru_cache(maxsize=1)(_WordEncoder)
 
 
-def _pieces(texts: pd.Series, tokenizer_file: str, length: int) -> pd.Series:
-    """The pieces of each text as (start, length, crc32 of the ids)."""
-    encode, out, end = word_encoder(tokenizer_file), [], np.array([END_ID], dtype="<u4").tobytes()
-    texts = texts.fillna("").tolist()
-    for first in range(0, len(texts), _GROUP_TEXTS):
-        for ids in encode(texts[first : first + _GROUP_TEXTS]):
-            ids += end
-            step = 4 * length
-            out.append(
-                [(at // 4, min(step, len(ids) - at) // 4, zlib.crc32(ids[at : at + step])) for at in range(0, len(ids), step)]
-            )
-    return pd.Series(out)
+def _pieces(documents: pa.RecordBatch, tokenizer_file: str, length: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of each document, as doc_id, piece, start, length and ids."""
+    encode, end = word_encoder(tokenizer_file), np.array([END_ID], dtype="<u4").tobytes()
+    for first in range(0, len(documents), _GROUP_TEXTS):
+        group = documents.slice(first, _GROUP_TEXTS)
+        encoded = [ids + end for ids in encode([text or "" for text in group.column("text").to_pylist()])]
+        sizes = np.array([len(ids) // 4 for ids in encoded])
+        n = -(-sizes // length)
+        owner = np.repeat(np.arange(len(sizes)), n)
+        piece = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        start = piece * length
+        lengths = np.minimum(sizes[owner] - start, length)
+        borders = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
+        columns = [group.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(lengths), ids]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -229,8 +235,9 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048) -> DataF
 
     A document is its token ids, then id 0.  Only documents over ``length`` are
     cut.  Returns one row per piece: doc_id, piece (from 0), start (ids of its
-    document before it), length, ids_crc32 (of its little-endian 32-bit ids),
-    sequence_id and offset (its place there; a sequence has no holes).
+    document before it), length, ids (its token ids), sequence_id and offset (its
+    place there).  A sequence has no holes: its pieces' ids, joined by offset, are
+    the sequence.
 
     A null or empty text is one piece holding the end id alone.  Repeated rows are
     packed one by one.  An empty table gives no rows.  ``tokenizer_file`` must be
@@ -241,12 +248,13 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048) -> DataF
     its place by its length and its rank.
     """
 
-    @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return _pieces(texts, tokenizer_file, length)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _pieces(batch, tokenizer_file, length)
 
-    cut_up = documents.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
-    pieces = stored(cut_up.select("doc_id", "piece", "ids.*", F.monotonically_increasing_id().alias("row")), "pieces")
+    columns = StructType([documents.schema["doc_id"]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", ArrayType(IntegerType()))
+    cut_up = documents.select("doc_id", "text").mapInArrow(cut, columns)
+    pieces = stored(cut_up.withColumn("row", F.monotonically_increasing_id()), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     placements = np.array(sorted(best_fit(counts, length)), dtype=np.int64).reshape(-1, 5)
     starts = placements[:, 0] << 48 | placements[:, 1]
@@ -257,4 +265,4 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048) -> DataF
         return pd.DataFrame({"sequence_id": found[:, 3] + rank.to_numpy() - found[:, 1], "offset": found[:, 4]})
 
     placed = _ranked(pieces).withColumn("at", place("length", "rank"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "at.sequence_id", "at.offset")

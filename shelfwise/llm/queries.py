@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
@@ -31,6 +34,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """The crc32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda one: zlib.crc32(one.astype("<i4").tobytes()))
+
+
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors within each label."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
@@ -52,9 +61,10 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2048 tokens."""
+    """Every document's place in training sequences of 2048 tokens, with a checksum of its ids there."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(_table(spark, data_dir, "documents"), tokenizer)
+    packed = pack(_table(spark, data_dir, "documents"), tokenizer)
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:

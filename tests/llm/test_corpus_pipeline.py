@@ -21,3 +21,4 @@ def test_each_stage_takes_effect(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in found.where("piece = 0").collect()) == list(range(100))
+    assert all(len(r.ids) == r.length and r.ids[-1] == 0 for r in found.collect())

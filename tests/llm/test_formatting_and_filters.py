@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.chat_format import expand_replies, read_back
 from shelfwise.llm.packing import best_fit, pack, word_encoder
+from shelfwise.llm.queries import ids_crc32
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.url_filter import judge_urls, rule_table
 
@@ -101,12 +102,14 @@ def test_texts_encoded_word_by_word_equal_whole_texts(texts):
 
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     texts = ["One two, three. " * 40, None, "", "l'été <|endoftext|>a\x85b\x1cc don't! 12", "Σας ΟΔΟΣ", "x", "same", "same"]
-    found = pack(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCUMENTS), TOKENIZER, length=32).collect()
+    packed = pack(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCUMENTS), TOKENIZER, length=32)
+    found = packed.withColumn("ids_crc32", ids_crc32("ids")).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r for r in found if r.doc_id == i), key=lambda r: r.piece)
         assert [(r.piece, r.start, r.length) for r in own] == [(k, k * 32, min(32, len(ids) - k * 32)) for k in range(len(own))]
+        assert [r.ids for r in own] == [ids[r.start : r.start + 32] for r in own]
         assert [r.ids_crc32 for r in own] == [zlib.crc32(np.array(ids[r.start : r.start + 32], "<u4").tobytes()) for r in own]
     assert sum(r.length for r in own) == len(ids)
     taken = [(r.sequence_id, r.offset + k) for r in found for k in range(r.length)]
