@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import find_passages
-from shelfwise.llm.language_id import UNDETERMINED, fit_languages, identify_language
+from shelfwise.llm.language_id import fit_languages, identify_language
 from shelfwise.llm.minhash_dedup import near_duplicates
 from shelfwise.llm.packing import pack
 from shelfwise.llm.toxicity import fit_toxicity, toxicity_score
@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; null texts and those without letters go."""
-    return docs.where(identify_language(fit_languages(docs))("text")["lang_pred"] != UNDETERMINED)
+    """Keep documents in known languages, mixed or not; other languages, letter junk, null texts and those without letters go."""
+    return docs.where(identify_language(fit_languages(docs))("text")["known"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

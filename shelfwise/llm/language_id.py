@@ -21,7 +21,11 @@ from shelfwise.llm.samples import labelled_sample
 from shelfwise.llm.steps import Steps
 from shelfwise.llm.words import mix
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS, SAMPLE_WORDS = 3_000, 100_000, 48
+SAMPLE_DOCUMENTS, SAMPLE_CHARS, SAMPLE_WORDS = 3_750, 100_000, 48
+# One in so many sampled documents of each language is not trained on, but shows how well unread text fits.
+_FITTING = 5
+# This share of them fits well enough to count as text in a known language.
+_ACCEPTED = 0.998
 UNDETERMINED = "und"
 _WORD = re.compile(rb"[a-z\x80-\xff]{1,32}")
 _SLOTS = 1 << 16
@@ -82,16 +86,34 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: Steps)
 
 @dataclass
 class LanguageModel:
-    """Feature weights and transition scores of a conditional random field."""
+    """Feature weights and transition scores of a conditional random field.
+
+    ``typical`` is the mean score per byte of each language's words in its own texts,
+    ``spread`` how much single words differ from it, and ``slack`` how much whole
+    texts do.
+    """
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    typical: np.ndarray | None = None
+    spread: float = 0.0
+    slack: float = np.inf
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         slots, starts = _features(words)
         return np.add.reduceat(self.weights[slots], starts, axis=0)
 
+    def shortfalls(self, words: list[bytes], scores: np.ndarray) -> np.ndarray:
+        """How far each word's score is below what is typical, at its length, of the language that it fits best."""
+        return (np.outer([len(word) for word in words], self.typical) - scores).min(axis=1)
+
+    def knows(self, words: list[bytes], scores: np.ndarray) -> bool:
+        """Whether a text's words fit the learned languages, given its distinct words and their scores; few words may deviate more."""
+        if self.typical is None:
+            return True
+        return bool(self.shortfalls(words, scores).mean() <= self.slack + 3 * self.spread / np.sqrt(len(scores)))
+
 
 def train_languages(sample: pd.DataFrame, rounds: int = 40) -> LanguageModel | None:
     """Fit a model to ``sample`` (text, label); None if no text has a word.
@@ -163,20 +185,43 @@ def label_words(model: LanguageModel, texts: list[list[bytes]], known: dict[byte
     return np.split(found, np.cumsum(sizes)[:-1])
 
 
+def calibrate(model: LanguageModel, sample: pd.DataFrame) -> None:
+    """Learn from ``sample`` (text, label), which the model was not trained on, how well text in a known language fits."""
+    texts = [(words, label) for words, label in zip(map(_words, sample["text"]), sample["label"], strict=True) if words]
+    if not texts:
+        return
+    texts = [(list(dict.fromkeys(words)), label) for words, label in texts]
+    scores = [model.word_scores(words) for words, _ in texts]
+    # A language without such texts rejects nothing that fits at all.
+    model.typical = np.zeros(len(model.languages))
+    for k, language in enumerate(model.languages):
+        own = [(score[:, k].sum(), sum(map(len, words))) for score, (words, label) in zip(scores, texts, strict=True) if label == language]
+        if own:
+            total, size = np.sum(own, axis=0)
+            model.typical[k] = total / size
+    short = [model.shortfalls(words, score) for (words, _), score in zip(texts, scores, strict=True)]
+    model.spread = float(np.concatenate(short).std())
+    beyond = [one.mean() - 3 * model.spread / np.sqrt(len(one)) for one in short]
+    # The sample's worst texts aren't the worst there are, so one standard deviation of texts is added.
+    model.slack = max(0.0, float(np.quantile(beyond, _ACCEPTED))) + float(np.std([one.mean() for one in short]))
+
+
 def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
-    """A column function from a text to a struct of lang_pred and score.
+    """A column function from a text to a struct of lang_pred, score and known.
 
-    The score is the mean probability of the chosen language over all words.  A null
-    text, one without a letter, and every text if there is no model, is ``und`` with
-    score 0.
+    The score is the mean probability of the chosen language over all words.  ``known``
+    is false if the words fit no learned language, alone or mixed; lang_pred is then
+    only the nearest one.  A model of a single language can't tell others from it.  A
+    null text, one without a letter, and every text if there is no model, is ``und``
+    with score 0 and not known.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, int] = {}
         table: list[np.ndarray] = []
         for texts in batches:
-            answers: list[tuple[str, float]] = []
+            answers: list[tuple[str, float, bool]] = []
             group: list[list[bytes]] = []
             size = 0
             for i, text in enumerate(texts):
@@ -186,20 +231,31 @@ def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
                     if len(known) > _KNOWN_WORDS:
                         known.clear()
                         table.clear()
-                    for found in label_words(model, group, known, table) if model else group:
-                        shares = found.mean(axis=0) if len(found) else np.zeros(1)
+                    for words, found in zip(group, label_words(model, group, known, table) if model else group, strict=True):
+                        if not len(found):
+                            answers.append((UNDETERMINED, 0.0, False))
+                            continue
+                        shares = found.mean(axis=0)
                         best = int(shares.argmax())
-                        answers.append((model.languages[best], float(shares[best])) if len(found) else (UNDETERMINED, 0.0))
+                        # Repeated words count once, so that one odd word can't decide.
+                        distinct = list(set(words))
+                        fits = model.knows(distinct, table[0][[known[word] for word in distinct]])
+                        answers.append((model.languages[best], float(shares[best]), fits))
                     group, size = [], 0
-            yield pd.DataFrame(answers, columns=["lang_pred", "score"])
+            yield pd.DataFrame(answers, columns=["lang_pred", "score", "known"])
 
     def guess(text: str) -> Column:
-        nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("known"))
         return F.when(F.col(text).rlike(r"\p{L}"), identify(text)).otherwise(nothing)
 
     return guess
 
 
 def fit_languages(documents: DataFrame, folds: int = 5) -> LanguageModel | None:
-    """Train on at most ``SAMPLE_DOCUMENTS`` documents with a language that are not held out."""
-    return train_languages(labelled_sample(documents, documents, "lang", folds, SAMPLE_DOCUMENTS, SAMPLE_CHARS))
+    """Train and calibrate on at most ``SAMPLE_DOCUMENTS`` documents with a language that are not held out."""
+    sample = labelled_sample(documents, documents, "lang", folds, SAMPLE_DOCUMENTS, SAMPLE_CHARS)
+    fitting = sample.groupby("label").cumcount() % _FITTING == _FITTING - 1
+    model = train_languages(sample[~fitting])
+    if model:
+        calibrate(model, sample[fitting])
+    return model

@@ -90,4 +90,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     identify = identify_language(fit_languages(documents))
     found = documents.select("doc_id", held_out(5).alias("held_out"), identify("text").alias("found"))
-    return found.select("doc_id", "held_out", "found.*")
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")

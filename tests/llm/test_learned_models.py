@@ -65,6 +65,21 @@ def test_language_of_held_out_texts(spark, texts):
     assert none.select(identify_language(fit_languages(none))("text")).count() == 0
 
 
+def test_texts_in_a_language_never_learned_are_not_known(spark, texts):
+    rng = random.Random(8)
+    strange = ["zwo", "pfy", "xin", "hjd"]
+    learned = [row for row in texts[0] if row[2] != "cc"]
+    mixed = [(1000 + i, " ".join(prose(rng, "aa", 20) + prose(rng, "bb", 20)), None, "x") for i in range(20)]
+    unseen = [(2000 + i, " ".join(prose(rng, "cc", 40)), None, "x") for i in range(20)]
+    junk = [(3000 + i, " ".join("".join(rng.choices(strange, k=3)) for _ in range(40)), None, "x") for i in range(20)]
+    documents = spark.createDataFrame([*learned, *mixed, *unseen, *junk], DOCUMENTS)
+    found = {r[0]: r[1] for r in documents.select("doc_id", identify_language(fit_languages(documents))("text")["known"]).collect()}
+    held = [i for i, *_ in learned if out(i, 5)]
+    assert sum(found[i] for i in held) >= 0.97 * len(held)
+    assert all(found[i] for i, *_ in mixed)
+    assert not any(found[i] for i, *_ in unseen + junk)
+
+
 def test_words_are_labelled_where_a_text_switches(texts):
     import pandas as pd
 
