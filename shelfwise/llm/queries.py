@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shelfwise.llm.adaptive_scan import nearest_neighbours
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
 from shelfwise.llm.language_id import fit_languages, identify_language
+from shelfwise.llm.merkle_manifest import folded, record_digest, seal
 from shelfwise.llm.minhash_dedup import near_duplicates
 from shelfwise.llm.packing import pack
+from shelfwise.llm.periodic_runs import collapsed, find_runs
 from shelfwise.llm.recurrent_lm import score_texts
 from shelfwise.llm.samples import held_out
 from shelfwise.llm.sharding import assign_shards
@@ -91,3 +94,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identify = identify_language(fit_languages(documents))
     found = documents.select("doc_id", held_out(5).alias("held_out"), identify("text").alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def document_manifest(documents: DataFrame) -> DataFrame:
+    """Check documents against the manifest of their recorded state.
+
+    Takes the recorded columns (doc_id, source, lang, n_chars, text) and what was found
+    later: ``touched`` (whether to look at the found text at all) and ``found_text``.
+    The root folded from what was found equals the manifest's root only if nothing changed.
+    """
+    recorded = ["doc_id", "source", "lang", "n_chars"]
+    leaves = documents.select(
+        F.col("lang").alias("group"),
+        F.col("doc_id").alias("key"),
+        record_digest(*recorded, "text").alias("leaf"),
+        F.when(F.col("touched"), record_digest(*recorded, "found_text")).alias("changed"),
+    )
+    proof = F.sha2(F.array_join(F.zip_with("left", "right", lambda left, right: F.concat(left, right)), ""), 256)
+    folded_root = F.coalesce(F.element_at("version", -1), folded("leaf"))
+    return seal(leaves).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", proof.alias("proof_sha256"), folded_root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with checksums of all runs and of the text without repeats."""
+    longest = F.array_sort(
+        F.transform("runs", lambda run: F.struct((-run["length"]).alias("shorter"), run["start"].alias("start"), run["period"].alias("period")))
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = find_runs(documents).withColumn("longest", F.get(longest, F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.shorter")).alias("length"),
+        "longest.period",
+        F.floor(1000 * -F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(collapsed("text", "runs"), 256).alias("collapsed_sha256"),
+    )
