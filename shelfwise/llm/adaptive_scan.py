@@ -27,7 +27,7 @@ RECALL = 0.97
 _DOUBT = 2.1
 _COLUMNS = 16
 # Candidates and queries that meet in one call.
-_SHELF_ROWS, _SHELF_QUERIES = 8192, 2048
+_SHELF_ROWS, _SHELF_QUERIES = 1024, 2048
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
