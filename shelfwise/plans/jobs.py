@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
+    backtest,
     demand,
     forecasting,
     kpi,
@@ -22,6 +23,8 @@ from shelfwise.operators import (
     replenishment,
     segmentation,
     stock,
+    suppliers,
+    transfers,
     turnover,
 )
 from shelfwise.operators.readings import null_key_quarantine as _null_key_quarantine
@@ -208,6 +211,31 @@ def safety_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.safety_stock_levels(readings(spark, data_dir))
 
 
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between stores of a region, so that spare stock covers shortages before anything is ordered."""
+    return transfers.stock_transfer_plan(readings(spark, data_dir))
+
+
+def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost sales, stockouts, orders and mean stock per series, had the reorder rule been followed."""
+    return backtest.reorder_policy_backtest(readings(spark, data_dir))
+
+
+# Suppliers.
+
+
+def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time-in-full rate, fill rate and lead time of every supplier."""
+    return suppliers.supplier_performance(tables.purchase_orders(spark, data_dir), tables.goods_receipts(spark, data_dir))
+
+
+def late_delivery_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders whose store ran out of the product while it waited, with the dates out of stock."""
+    return suppliers.late_delivery_stockouts(
+        readings(spark, data_dir), tables.purchase_orders(spark, data_dir), tables.goods_receipts(spark, data_dir)
+    )
+
+
 # Turnover.
 
 

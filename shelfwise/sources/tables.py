@@ -31,3 +31,13 @@ def feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV text of the newest files, one row per physical line."""
     return read_table(spark, data_dir, "feed_lines")
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order placed with a supplier."""
+    return read_table(spark, data_dir, "purchase_orders")
+
+
+def goods_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivery against an order; rows can repeat."""
+    return read_table(spark, data_dir, "goods_receipts")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["stock_feed", "feed_batches", "feed_lines"]
+TABLES = ["stock_feed", "feed_batches", "feed_lines", "purchase_orders", "goods_receipts"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
