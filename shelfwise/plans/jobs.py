@@ -461,6 +461,13 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trusted_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land what is new, then publish one clean record per store, region, product and date from all of bronze."""
+    bronze_load(spark, data_dir)
+    root = warehouse.warehouse_root(spark, data_dir)
+    return warehouse.publish_trusted_stock(spark, warehouse.read_bronze(spark, f"{root}/bronze"), f"{root}/trusted")
+
+
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the seven silver tables from all landed records; (table_name, n_rows)."""
     root = warehouse.warehouse_root(spark, data_dir)

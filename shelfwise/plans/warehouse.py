@@ -9,6 +9,8 @@ fresh token, and becomes visible through a commit log; see
                weather in folders per month (a run rewrites only the months its
                batches touch), inventory, sales, orders and forecasts in folders
                per month (appended per run), applied batches and quarantined records
+    trusted/   one clean record per store, region, product and date, and the records
+               without a complete key; each run replaces both
     reports/<name>/  one part per refresh
 
 Each silver run reads the previous snapshot, applies the pending batches and
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import month_text
-from shelfwise.operators import kpi, normalize, replenishment, stock, turnover
+from shelfwise.operators import kpi, normalize, replenishment, stock, trusted, turnover
 from shelfwise.operators.ordering import dense_ids
 from shelfwise.operators.readings import null_key_quarantine, usable_readings
 from shelfwise.schemas import STOCK_FEED_COLUMNS, STOCK_FEED_SCHEMA
@@ -154,6 +156,37 @@ def bronze_load(
     return bronze_ledger(spark, bronze_dir).where(F.col("n_rows") > 0)
 
 
+# Trusted records.
+
+
+def publish_trusted_stock(spark: SparkSession, records: DataFrame, trusted_dir: str) -> DataFrame:
+    """Write the trusted daily stock of all landed ``records`` and their quarantine; return the clean rows.
+
+    Both become visible together once they are complete.  A rerun replaces them.
+    """
+    token = committed.fresh_token()
+    committed.write_part(trusted.trusted_daily_stock(records), f"{trusted_dir}/daily", token)
+    committed.write_part(trusted.missing_key_records(records), f"{trusted_dir}/quarantine", token)
+    committed.commit(spark, trusted_dir, token, "trusted")
+    return read_trusted(spark, trusted_dir)
+
+
+def _latest_tokens(spark: SparkSession, root: str) -> list[str]:
+    entry = committed.latest(spark, root)
+    return [entry[1]] if entry else []
+
+
+def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:
+    """The trusted daily stock as last published."""
+    schema = T.StructType.fromDDL(trusted.TRUSTED_SCHEMA)
+    return committed.read_parts(spark, f"{trusted_dir}/daily", _latest_tokens(spark, trusted_dir), schema)
+
+
+def trusted_quarantine(spark: SparkSession, trusted_dir: str) -> DataFrame:
+    """Landed records left out of the trusted daily stock because a part of their key is missing."""
+    return committed.read_parts(spark, f"{trusted_dir}/quarantine", _latest_tokens(spark, trusted_dir), STOCK_FEED_SCHEMA)
+
+
 # Silver.
 
 
