@@ -84,3 +84,16 @@ FEED_LINES_SCHEMA = T.StructType(
 # A series is one product in one store and region; a store code may occur in
 # several regions, so the region is part of every store key.
 SERIES = ["store_id", "region", "product_id"]
+
+PURCHASE_ORDERS_SCHEMA = struct(
+    ("po_id", LONG),
+    ("supplier_id", STRING),
+    ("store_id", STRING),
+    ("product_id", STRING),
+    ("ordered_on", DATE),
+    ("promised_on", DATE),
+    ("units_ordered", INT),
+)
+GOODS_RECEIPTS_SCHEMA = struct(
+    ("po_id", LONG), ("receipt_no", INT), ("received_on", DATE), ("units_received", INT), ("units_rejected", INT)
+)
