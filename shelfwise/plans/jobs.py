@@ -264,6 +264,11 @@ def turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.turnover_trend(readings(spark, data_dir))
 
 
+def tied_up_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money held in stock at each month's end per region and category, and the part in slow-moving goods."""
+    return turnover.tied_up_capital(*_with_products(spark, data_dir))
+
+
 # KPIs.
 
 

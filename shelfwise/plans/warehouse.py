@@ -4,7 +4,7 @@ Layout under a warehouse folder (every data folder is written once, under a
 fresh token, and becomes visible through a commit log; see
 ``shelfwise.sources.committed``)::
 
-    bronze/    data, ledger and quarantine parts, one per landing run
+    bronze/    data, ledger and quarantine parts, one per landing run or micro-batch
     silver/    stores and products (rewritten per run; one row per pair or product),
                weather in folders per month (a run rewrites only the months its
                batches touch), inventory, sales, orders and forecasts in folders
@@ -42,6 +42,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType(), True),
     ]
 )
+# Bronze records, with their place in the delivered file where they were parsed from one.
+LANDED_SCHEMA = T.StructType([*STOCK_FEED_SCHEMA.fields, T.StructField("line_no", T.IntegerType(), True)])
 QUARANTINE_LINES_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), True),
@@ -102,14 +104,25 @@ def _tokens(spark: SparkSession, root: str) -> list[str]:
     return [token for _, token, _ in committed.commit_log(spark, root)]
 
 
+def read_landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every committed bronze record with its line number, which is null unless it came from a delivered file's text."""
+    return committed.read_parts(spark, f"{bronze_dir}/data", _tokens(spark, bronze_dir), LANDED_SCHEMA)
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Every committed bronze record (17 landed columns)."""
-    return committed.read_parts(spark, f"{bronze_dir}/data", _tokens(spark, bronze_dir), STOCK_FEED_SCHEMA)
+    """Every committed bronze record (17 landed columns), whether a batch run or a stream landed it."""
+    return read_landed(spark, bronze_dir).select(*STOCK_FEED_COLUMNS)
+
 
+def bronze_ledger(spark: SparkSession, bronze_dir: str, tokens: list[str] | None = None) -> DataFrame:
+    """One row per batch ever processed: landed rows (0 when all its lines were bad) and arrival.
 
-def bronze_ledger(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """One row per batch ever processed: landed rows (0 when all its lines were bad) and arrival."""
-    return committed.read_parts(spark, f"{bronze_dir}/ledger", _tokens(spark, bronze_dir), LEDGER_SCHEMA)
+    ``tokens`` limits it to what some runs landed.
+    """
+    tokens = _tokens(spark, bronze_dir) if tokens is None else tokens
+    # A stream can land a file in several micro-batches.
+    parts = committed.read_parts(spark, f"{bronze_dir}/ledger", tokens, LEDGER_SCHEMA)
+    return parts.groupBy("batch_id").agg(F.sum("n_rows").alias("n_rows"), F.max("received_at").alias("received_at"))
 
 
 def bronze_quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -118,24 +131,16 @@ def bronze_quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def bronze_load(
-    spark: SparkSession, feed: DataFrame, lines: DataFrame, batches: DataFrame, bronze_dir: str
-) -> DataFrame:
-    """Land every batch not landed yet, exactly once; return (batch_id, n_rows, received_at).
+def land(
+    spark: SparkSession, records: DataFrame, bad: DataFrame, batches: DataFrame, bronze_dir: str, detail: str
+) -> None:
+    """Append ``records`` to the bronze table and ``bad`` lines to its quarantine, and enter their batches in the ledger.
 
-    Typed records and the good lines parsed from delivered files are appended
-    together; bad lines go to the quarantine.  Batches already in the ledger
-    are skipped, and a run only becomes visible when its commit row is
-    written, so a rerun or a restart after a failure lands each batch once.
+    All of it becomes visible at once, with the commit row that holds ``detail``.
     """
-    landed = bronze_ledger(spark, bronze_dir).select("batch_id")
-    good, bad = feed_csv.csv_ingest(lines)
-    parsed = feed_csv.with_arrival(good, batches).select(*STOCK_FEED_COLUMNS)
-    incoming = feed.select(*STOCK_FEED_COLUMNS).unionByName(parsed)
     token = committed.fresh_token()
-    committed.write_part(incoming.join(landed, "batch_id", "left_anti"), f"{bronze_dir}/data", token)
-    new_bad = bad.join(landed, "batch_id", "left_anti")
-    committed.write_part(new_bad, f"{bronze_dir}/quarantine", token)
+    committed.write_part(records.select(*LANDED_SCHEMA.fieldNames()), f"{bronze_dir}/data", token)
+    committed.write_part(bad, f"{bronze_dir}/quarantine", token)
 
     written = spark.read.parquet(f"{bronze_dir}/data/part={token}")
     rows = written.groupBy("batch_id").agg(
@@ -152,7 +157,25 @@ def bronze_load(
         F.sum("n_rows").cast("long").alias("n_rows"), F.max("received_at").alias("received_at")
     )
     committed.write_part(ledger, f"{bronze_dir}/ledger", token)
-    committed.commit(spark, bronze_dir, token, "bronze")
+    committed.commit(spark, bronze_dir, token, detail)
+
+
+def bronze_load(
+    spark: SparkSession, feed: DataFrame, lines: DataFrame, batches: DataFrame, bronze_dir: str
+) -> DataFrame:
+    """Land every batch not landed yet, exactly once; return (batch_id, n_rows, received_at).
+
+    Typed records and the good lines parsed from delivered files are appended
+    together; bad lines go to the quarantine.  Batches already in the ledger,
+    which the ingest stream keeps too, are skipped, and a run only becomes visible
+    when its commit row is written, so a rerun or a restart after a failure lands
+    each batch once.
+    """
+    landed = bronze_ledger(spark, bronze_dir).select("batch_id")
+    good, bad = feed_csv.csv_ingest(lines)
+    incoming = feed.select(*STOCK_FEED_COLUMNS).unionByName(feed_csv.with_arrival(good, batches), allowMissingColumns=True)
+    new, new_bad = (rows.join(landed, "batch_id", "left_anti") for rows in (incoming, bad))
+    land(spark, new, new_bad, batches, bronze_dir, "bronze")
     return bronze_ledger(spark, bronze_dir).where(F.col("n_rows") > 0)
 
 

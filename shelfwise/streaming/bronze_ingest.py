@@ -8,15 +8,17 @@ good records and quarantined lines once per micro-batch.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.plans import warehouse
 from shelfwise.schemas import FEED_FIELDS, FEED_LINES_SCHEMA
 from shelfwise.sources import committed, feed_csv
-from shelfwise.streaming.epochs import commit_epoch, read_epochs
 
 BRONZE_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in FEED_FIELDS]
@@ -26,26 +28,18 @@ BRONZE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType(), True),
     ]
 )
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType(), True),
-        T.StructField("line_no", T.IntegerType(), True),
-        T.StructField("line", T.StringType(), True),
-        T.StructField("reason", T.StringType(), True),
-    ]
-)
 
 
 def start(
     spark: SparkSession,
     landing_dir: str,
     read_batches: Callable[[], DataFrame],
-    out_dir: str,
+    bronze_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream.
+    """Start the ingest stream into the bronze table in ``bronze_dir``.
 
     ``read_batches`` reads the table with one row per delivered file, which gives
     arrival times.  It is called for every micro-batch, so files registered while
@@ -58,28 +52,34 @@ def start(
     lines = reader.parquet(landing_dir)
 
     def land(micro: DataFrame, epoch: int) -> None:
+        session, name = micro.sparkSession, json.dumps({"stream": checkpoint_dir})[:-1]
+        detail = f"{name}, \"epoch\": {epoch}}}"
+        log = committed.commit_log(session, bronze_dir)
+        if any(done == detail for _, _, done in log):
+            return
         arrivals = read_batches().select("batch_id", "received_at")
         unknown = micro.select("batch_id").dropna().distinct().join(arrivals, "batch_id", "left_anti").limit(5).collect()
         if unknown:
             raise LookupError(f"files not registered yet: {[row['batch_id'] for row in unknown]}")
-        good, bad = feed_csv.csv_ingest(micro)
-        token = committed.fresh_token()
-        committed.write_part(feed_csv.with_arrival(good, arrivals), f"{out_dir}/bronze", token)
-        committed.write_part(bad, f"{out_dir}/quarantine", token)
-        commit_epoch(micro.sparkSession, out_dir, token, epoch)
+        others = [token for _, token, done in log if not done.startswith(name)]
+        landed = warehouse.bronze_ledger(session, bronze_dir, others).select("batch_id")
+        good, bad = feed_csv.csv_ingest(micro.join(landed, "batch_id", "left_anti"))
+        warehouse.land(session, feed_csv.with_arrival(good, arrivals), bad, arrivals, bronze_dir, detail)
 
     writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def bronze_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every good line landed so far, with its batch's arrival time."""
-    return read_epochs(spark, out_dir, "bronze", BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
+def bronze_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every bronze record parsed from a delivered line, with its batch's arrival time."""
+    parsed = warehouse.read_landed(spark, bronze_dir).where(F.col("line_no").isNotNull())
+    return parsed.select(*BRONZE_SCHEMA.fieldNames())
 
 
-def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, out_dir, "quarantine", QUARANTINE_SCHEMA)
+def quarantined_lines(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Lines that didn't parse, with the reason."""
+    return warehouse.bronze_quarantine(spark, bronze_dir)
 
 
 __all__ = ["start", "bronze_rows", "quarantined_lines"]

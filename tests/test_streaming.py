@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import normalize, replenishment
 from shelfwise.operators.readings import usable_readings
+from shelfwise.plans import warehouse
 from shelfwise.schemas import FEED_COLUMNS
 from shelfwise.sources import committed, feed_csv, tables
 from shelfwise.streaming import bronze_ingest, daily_sales, dedup, epochs, low_inventory
@@ -79,6 +80,31 @@ def test_bronze_ingest_stream_equals_batch_parse(spark, data_root, tmp_path):
     assert not bag_difference(_rows(bronze_ingest.quarantined_lines(spark, out)), _rows(bad))
 
 
+def test_stream_and_batch_runs_share_the_bronze_table(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    feed, lines, batches = tables.stock_feed(spark, d), tables.feed_lines(spark, d), tables.feed_batches(spark, d)
+    landing, bronze, ckpt = str(tmp_path / "in"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    middle = lines.select(F.expr("percentile_disc(0.5) within group (order by batch_id)")).first()[0]
+
+    def stream(rows, checkpoint=ckpt):
+        rows.repartition(3).write.mode("append").parquet(landing)
+        bronze_ingest.start(spark, landing, lambda: batches, bronze, checkpoint, max_files_per_trigger=1).awaitTermination()
+
+    # The stream lands the older files in pieces, a batch run the feed and the rest; then the stream sees the rest too.
+    stream(lines.where(F.col("batch_id") <= middle))
+    landed = warehouse.read_bronze(spark, bronze).count()
+    assert landed == bronze_ingest.bronze_rows(spark, bronze).count() > 0
+    ledger = _rows(warehouse.bronze_load(spark, feed, lines, batches, bronze))
+    stream(lines.where(F.col("batch_id") > middle))
+    # A stream that starts over from nothing finds every file landed.
+    stream(lines.limit(0), str(tmp_path / "other"))
+
+    clean = str(tmp_path / "clean")
+    assert not bag_difference(ledger, _rows(warehouse.bronze_load(spark, feed, lines, batches, clean)))
+    for read in (warehouse.read_landed, warehouse.bronze_quarantine):
+        assert not bag_difference(_rows(read(spark, bronze)), _rows(read(spark, clean)))
+
+
 def test_a_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     root = str(tmp_path / "out")
     schema = "v long"
