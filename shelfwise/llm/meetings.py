@@ -18,16 +18,20 @@ from shelfwise.session import stored
 
 BLOCK_ROWS = 1024
 _CALL_ROWS = 8192
+# What the details of a row may weigh on average, if rows have a weight; heavier ones take smaller blocks.
+_ROW_WEIGHT = 512
 
 
-def arrange_meetings(rows: DataFrame, group: str, node: str) -> DataFrame:
+def arrange_meetings(rows: DataFrame, group: str, node: str, weight: str | None = None) -> DataFrame:
     """Deal out ``rows`` to the meetings of their groups; groups of one row are dropped.
 
-    ``group`` and ``node`` name long columns.  Adds meeting, block and across
-    (whether the meeting compares two different blocks).
+    ``group``, ``node`` and ``weight`` name long columns.  Adds meeting, block and across
+    (whether the meeting compares two different blocks).  A row with a weight above
+    ``_ROW_WEIGHT`` counts as several rows.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    counted = F.greatest(F.lit(1.0), F.col(weight) / _ROW_WEIGHT) if weight else F.lit(1.0)
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(counted).alias("size")).where("n > 1")
+    blocks = F.least(F.ceil(F.col("size") / BLOCK_ROWS), "n").cast("int")
     blocked = rows.join(sizes, group).select(
         *rows.columns,
         F.pmod(F.xxhash64(node), blocks).cast("int").alias("block"),
@@ -44,9 +48,10 @@ def arrange_meetings(rows: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def hold_meetings(meetings: DataFrame, details: DataFrame, node: str, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def hold_meetings(meetings: DataFrame, details: DataFrame, node: str, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str, weight: str | None = None) -> DataFrame:
     """Join ``details`` to the dealt rows and call ``compare`` with the rows of each meeting."""
-    calls = max(1, meetings.count() // _CALL_ROWS)
+    counted = F.greatest(F.lit(1.0), F.col(weight) / _ROW_WEIGHT) if weight else F.lit(1.0)
+    calls = max(1, int((meetings.agg(F.sum(counted)).first()[0] or 0) // _CALL_ROWS))
 
     def compare_each(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([compare(meeting) for _, meeting in rows.groupby("meeting", sort=False)])

@@ -8,12 +8,15 @@ find candidates, and full shingle sets confirm every link.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.meetings import arrange_meetings, hold_meetings, keep_met, roots
@@ -25,6 +28,7 @@ BANDS, BAND_ROWS = 25, 4
 COORDINATES = BANDS * BAND_ROWS
 _SIGMAS = 4.5
 _FILTER_BITS = 23
+_SLICE_TEXTS = 64
 
 
 _SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
@@ -56,14 +60,37 @@ def _set_key(items: np.ndarray) -> int:
     return int(mix(mix(items).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
 
-def _sign(texts: pd.Series, width: int) -> pd.DataFrame:
-    """Size, key, band keys and a short sketch of the signature of each text."""
-    rows = []
-    for text in texts:
-        items = shingles(word_hashes(text), width)
-        coordinates = signature(items)
-        rows.append((len(items), _set_key(items), _band_keys(coordinates), coordinates.astype(np.uint8).tobytes()))
-    return pd.DataFrame(rows, columns=["n_shingles", "class", "bands", "sketch"])
+def _sign(text: str | None, width: int) -> tuple[int, int, np.ndarray, bytes]:
+    """Size, key, band keys and a short sketch of the signature of a text."""
+    items = shingles(word_hashes(text), width)
+    coordinates = signature(items)
+    return len(items), _set_key(items), _band_keys(coordinates), coordinates.astype(np.uint8).tobytes()
+
+
+def _rebuild(text: str | None, width: int) -> tuple[int, bytes]:
+    """Key and whole shingle set of a text."""
+    items = shingles(word_hashes(text), width)
+    return _set_key(items), items.tobytes()
+
+
+def per_text(documents: DataFrame, work: Callable[[str | None], tuple], schema: str) -> DataFrame:
+    """Return doc_id and the fields of ``schema`` that ``work`` makes from each text.
+
+    Texts are taken in small slices and each slice's answers leave at once, so a task
+    never holds the answers of a whole batch.
+    """
+    fields = T.StructType([documents.schema["doc_id"], *T.StructType.fromDDL(schema)])
+    arrow = to_arrow_schema(fields)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _SLICE_TEXTS):
+                part = batch.slice(first, _SLICE_TEXTS)
+                answers = [work(text.as_py()) for text in part["text"]]
+                columns = [part["doc_id"], *(pa.array(c, f.type) for c, f in zip(zip(*answers, strict=True), list(arrow)[1:], strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+
+    return documents.select("doc_id", "text").mapInArrow(answer, fields)
 
 
 def _likely(meeting: pd.DataFrame, least: int) -> pd.DataFrame:
@@ -143,14 +170,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
       one root per text leaves a comparison.
     * Whole sets are rebuilt from the texts of family members alone.
     """
-    @F.pandas_udf("n_shingles long, class long, bands array<long>, sketch binary")
-    def sign(texts: pd.Series) -> pd.DataFrame:
-        return _sign(texts, width)
-
     source = documents.select("doc_id", "text")
-    signed = stored(source.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*"), "signatures")
+    signs = "n_shingles long, class long, bands array<long>, sketch binary"
+    signed = stored(per_text(source, lambda text: _sign(text, width), signs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"),
     )
     classes = stored(classes, "text-classes")
 
@@ -169,15 +196,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = families.join(classes.select("class", "doc_id"), "class")
     passes = _maybe_among(members, "doc_id")
 
-    @F.pandas_udf("class long, items binary")
-    def rebuild(texts: pd.Series) -> pd.DataFrame:
-        items = [shingles(word_hashes(text), width) for text in texts]
-        return pd.DataFrame({"class": [_set_key(i) for i in items], "items": [i.tobytes() for i in items]})
-
-    sets = source.where(passes(_filter_place("doc_id"))).select("doc_id", rebuild("text").alias("set"))
-    sets = sets.select("doc_id", "set.*").join(members.select("class", "doc_id"), ["class", "doc_id"]).drop("doc_id")
+    likely_members = source.where(passes(_filter_place("doc_id")))
+    sets = per_text(likely_members, lambda text: _rebuild(text, width), "class long, items binary")
+    sets = sets.join(members.select("class", "doc_id"), ["class", "doc_id"]).drop("doc_id")
+    sized = families.join(classes.select("class", "n_shingles"), "class")
     links = hold_meetings(
-        arrange_meetings(families, "family", "class"), sets, "class", lambda meeting: _exact(meeting, percent), "class long, root long"
+        arrange_meetings(sized, "family", "class", weight="n_shingles"),
+        sets,
+        "class",
+        lambda meeting: _exact(meeting, percent),
+        "class long, root long",
+        weight="n_shingles",
     )
     linked = connected_components(links.select(F.col("class").alias("u"), F.col("root").alias("v")))
     placed = classes.select("class", "doc_id").join(linked.withColumnRenamed("id", "class"), "class", "left").select(

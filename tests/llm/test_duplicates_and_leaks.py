@@ -93,3 +93,25 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (3, 3), (7, 4), (7, 4)]
     assert texts[0][found[0].start : found[0].end] == items[0].upper()
     assert find_passages(spark.createDataFrame([(1, items[0], "x")], DOCUMENTS), benchmark.limit(0)).count() == 0
+
+
+def test_groups_larger_than_a_block_equal_brute_force(spark):
+    rng = random.Random(6)
+    # More than 1,024 different near copies, in a chain whose ends are unlike each other, and one long family that weighs as much.
+    base, texts = words(rng, 60), []
+    for i in range(1500):
+        base[i % 60] = f"w{i}"
+        texts.append(" ".join(base))
+    long = words(rng, 40_000)
+    for i in range(30):
+        long[rng.randrange(40_000)] = f"v{i}"
+        texts.append(" ".join(long))
+    texts += [" ".join(words(rng, 60)) for _ in range(20)]
+    found = near_duplicates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS)).collect()
+    want = {i: 0 if i < 1500 else 1500 if i < 1530 else i for i in range(len(texts))}
+    assert {r.doc_id: r.component_id for r in found} == want
+
+    centre = np.random.default_rng(3).standard_normal(16)
+    vectors = [[float(x) for x in centre + np.random.default_rng(i).standard_normal(16) * 0.02] for i in range(1300)]
+    linked = near_duplicate_vectors(spark.createDataFrame([(i, v, 1, "x") for i, v in enumerate(vectors)], VECTORS)).collect()
+    assert {(r.n_links, r.component_id) for r in linked} == {(1299, 0)}
