@@ -29,7 +29,7 @@ _ACCEPTED = 0.998
 UNDETERMINED = "und"
 _WORD = re.compile(rb"[a-z\x80-\xff]{1,32}")
 _SLOTS = 1 << 16
-_STRETCH, _GROUP_WORDS, _KNOWN_WORDS = 1024, 400_000, 500_000
+_STRETCH, _GROUP_WORDS, _KNOWN_WORDS = 1024, 100_000, 200_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -252,8 +252,11 @@ def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
 
 
 def fit_languages(documents: DataFrame, folds: int = 5) -> LanguageModel | None:
-    """Train and calibrate on at most ``SAMPLE_DOCUMENTS`` documents with a language that are not held out."""
-    sample = labelled_sample(documents, documents, "lang", folds, SAMPLE_DOCUMENTS, SAMPLE_CHARS)
+    """Train and calibrate on at most ``SAMPLE_DOCUMENTS`` documents with a language that are not held out.
+
+    They are spread over the languages, so a rare one is learned from all it has.
+    """
+    sample = labelled_sample(documents, documents, "lang", folds, SAMPLE_DOCUMENTS, SAMPLE_CHARS, spread=True)
     fitting = sample.groupby("label").cumcount() % _FITTING == _FITTING - 1
     model = train_languages(sample[~fitting])
     if model:

@@ -218,6 +218,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def _commonest(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The commonest words, ``most`` at the most, by falling count.
+
+    Words are first counted by the size of their count, in steps of about one percent, so
+    that only words above the cut-off are sent to the driver.
+    """
+    step = F.floor(F.log("n") * 100)
+    steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    fitting = steps["step"][steps["count"].cumsum() <= most]
+    least = int(fitting.min()) if len(fitting) else 1 << 30
+    return counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) with a model that never saw the held-out ones.
 
@@ -237,7 +250,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     rows = documents.select("doc_id", "text")
     training = rows.where(~held_out(folds))
     counts = stored(count_words(training), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = _commonest(counts, COMMON_WORDS)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas().set_index("ending")
     mass, common = np.full(ENDINGS, 0.1), top.head(_COMMON)

@@ -3,8 +3,8 @@
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
 Text that the toxic dictionary compresses better than the ordinary one is close
 to toxic text.  The compared windows are words: each is written as one 4-byte code
-per prefix, so that a word sharing its beginning with a known one compresses
-clearly, and by an amount that grows with what they share.
+per prefix and one for its end, so that a word sharing its beginning with a known one
+compresses clearly, and by an amount that grows with what they share.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ from shelfwise.llm.samples import labelled_sample
 from shelfwise.llm.words import mix
 
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 6_000, 100_000
-ORDINARY_BYTES, TOXIC_BYTES = 65_536, 8_192
+ORDINARY_BYTES, TOXIC_BYTES = 262_144, 65_536
 _WINDOW = re.compile(rb"[a-z\x80-\xff]{1,32}")
-# A beginning tells toxic text if enough toxic texts have it, and it is that much rarer elsewhere.
-_LEAST_PREFIX, _LEAST_DOCUMENTS, _LEAST_SHARE, _LEAST_RATIO = 4, 3, 0.02, 10
-_KNOWN_WINDOWS = 500_000
+# A word or a beginning tells toxic text if several toxic texts have it, and it is that much rarer elsewhere.
+_LEAST_PREFIX, _LEAST_DOCUMENTS, _LEAST_RATIO = 4, 3, 10
+_KNOWN_WINDOWS = 200_000
 
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-_POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(32)], dtype=np.uint64)
+_POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(33)], dtype=np.uint64)
 
 
 def _windows(text: str | None) -> list[bytes]:
@@ -40,9 +40,9 @@ def _windows(text: str | None) -> list[bytes]:
 
 
 def _prefix_codes(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A 32-bit code for every prefix of every window, and where each window starts and how long it is."""
-    data = np.frombuffer(b"".join(windows), dtype=np.uint8)
-    sizes = np.fromiter(map(len, windows), dtype=np.int64, count=len(windows))
+    """A 32-bit code for every prefix of every window and for its end; where each window starts and how many it has."""
+    data = np.frombuffer(b"".join([window + b"$" for window in windows]), dtype=np.uint8)
+    sizes = np.fromiter(map(len, windows), dtype=np.int64, count=len(windows)) + 1
     starts = np.cumsum(sizes) - sizes
     place = np.arange(len(data)) - np.repeat(starts, sizes)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * _POWERS[place], dtype=np.uint64)])
@@ -61,7 +61,7 @@ def _dictionary(windows: list[bytes], size: int) -> bytes:
     """Train a dictionary: the most common windows, the commonest at the end, where matches are cheapest."""
     ranked = sorted(Counter(windows).items(), key=lambda item: (-item[1], item[0]))
     codes, starts, _ = _prefix_codes([window for window, _ in ranked[: size // 4]])
-    kept = [window for (window, _), start in zip(ranked, starts, strict=False) if 4 * (start + len(window)) <= size]
+    kept = [window for (window, _), start in zip(ranked, starts, strict=False) if 4 * (start + len(window) + 1) <= size]
     return _prefix_codes(kept[::-1])[0].tobytes()
 
 
@@ -110,15 +110,20 @@ def _telling(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[list[bytes],
         for windows in (w for w, t in zip(texts, toxic, strict=True) if t == kind and w):
             codes, starts, sizes = _prefix_codes(windows)
             place = np.arange(len(codes)) - np.repeat(starts, sizes)
-            # Near copies mostly share their smallest code, and then count as one text.
-            seen.append(np.unique(codes[place >= _LEAST_PREFIX - 1]).astype(np.uint64) << np.uint64(32) | mix(codes.astype(np.uint64)).min() >> np.uint64(32))
+            ends = np.append(starts[1:], len(codes)) - 1
+            counted = place >= _LEAST_PREFIX - 1
+            counted[ends] = True
+            # Near copies mostly share the smallest hash of three words in a row, and then count as one text.
+            rows = codes[ends].astype(np.uint64)
+            rows = rows if len(rows) < 3 else mix(mix(rows[:-2]) + rows[1:-1]) + rows[2:]
+            seen.append(np.unique(codes[counted]).astype(np.uint64) << np.uint64(32) | mix(rows).min() >> np.uint64(32))
         once = np.unique(np.concatenate(seen))
         common.append((*np.unique(once >> np.uint64(32), return_counts=True), len(np.unique(once & np.uint64(0xFFFFFFFF)))))
     (ordinary, n_ordinary, all_ordinary), (codes, n_toxic, all_toxic) = common
     at = np.minimum(np.searchsorted(ordinary, codes), max(len(ordinary) - 1, 0))
     usual = np.where(ordinary[at] == codes, n_ordinary[at], 0) if len(ordinary) else np.zeros(len(codes))
     ratio = (n_toxic / max(all_toxic, 1)) / ((usual + 0.5) / max(all_ordinary, 1))
-    telling = codes[(n_toxic >= max(_LEAST_DOCUMENTS, _LEAST_SHARE * all_toxic)) & (ratio >= _LEAST_RATIO)]
+    telling = codes[(n_toxic >= _LEAST_DOCUMENTS) & (ratio >= _LEAST_RATIO)]
     chosen = []
     for windows in (w for w, t in zip(texts, toxic, strict=True) if t and w):
         found, starts, _ = _prefix_codes(windows)

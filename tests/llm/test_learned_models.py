@@ -8,12 +8,14 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.llm import recurrent_lm
+from shelfwise.llm import language_id, recurrent_lm
 from shelfwise.llm.language_id import fit_languages, identify_language, label_words, train_languages
 from shelfwise.llm.recurrent_lm import score_texts
-from shelfwise.llm.toxicity import fit_toxicity, toxicity_score
+from shelfwise.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
 
 SYLLABLES = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["sch", "ung", "er", "ei"], "cc": ["eau", "oi", "lle", "que"]}
 DOCUMENTS = "doc_id long, text string, lang string, score string"
@@ -54,6 +56,40 @@ def test_toxicity_of_held_out_texts(spark, texts):
     assert documents.select(toxicity_score(nothing)("text").alias("s")).where("s = 0").count() == 503
 
 
+@pytest.mark.parametrize(("size", "count"), [(3, 10), (7, 60)])
+def test_short_and_rare_insults_are_learned(size, count):
+    # The insults are random letters, made up for this test.
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("bdfgjpvwxyz", k=size)) for _ in range(count)]
+
+    def sample(n):
+        rows = [(prose(rng, "aa", 40), int(i % 5 == 0)) for i in range(n)]
+        return [(" ".join(words + rng.choices(insults, k=3) * label), label) for words, label in rows]
+
+    model = train_toxicity(pd.DataFrame(sample(1500), columns=["text", "label"]))
+    new = sample(400)
+    gains = model.gains()
+    found = [(gains(text.encode().split()) >= model.least_gain).any() for text, _ in new]
+    assert sum(hit for hit, (_, label) in zip(found, new, strict=True) if label) >= 76
+    assert sum(hit for hit, (_, label) in zip(found, new, strict=True) if not label) <= 6
+
+
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 200)
+    rng = random.Random(4)
+    rows = [(i, " ".join(prose(rng, lang, 30)), lang, "x") for i, lang in enumerate(["aa", "bb"] * 2000 + ["cc"] * 20)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    found = documents.where("doc_id >= 4000").select(identify_language(fit_languages(documents))("text").alias("f")).collect()
+    assert [(r.f.lang_pred, r.f.known) for r in found] == [("cc", True)] * 20
+
+
+def test_the_commonest_words_are_cut_off_by_their_counts(spark):
+    counts = spark.range(1, 1001).select(F.col("id").alias("word"), (10_000 / F.col("id")).cast("long").alias("n")).repartition(40)
+    assert recurrent_lm._commonest(counts, 2000)["word"].tolist() == list(range(1, 1001))
+    few = recurrent_lm._commonest(counts, 100)["word"].tolist()
+    assert few == list(range(1, len(few) + 1)) and 90 <= len(few) <= 100
+
+
 def test_language_of_held_out_texts(spark, texts):
     rows, _ = texts
     documents = spark.createDataFrame([*rows, (900, None, "aa", "x"), (901, "12 !", "aa", "x"), (902, "karo " * 50_000, None, "x")], DOCUMENTS)
