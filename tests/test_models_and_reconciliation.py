@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import forecasting, normalize, segmentation, stock
 from shelfwise.plans import jobs
+from shelfwise.schemas import FEED_COLUMNS
 
 
 def test_stock_reconciliation_matches_pandas(spark, data_root):
     readings = jobs.readings(spark, f"{data_root}/sf0.001")
     got = stock.stock_reconciliation(readings).toPandas()
-    raw = readings.select("store_id", "region", "product_id", "date", "inventory_level", "units_ordered", "units_sold").toPandas()
+    # A record that a resent file repeats counts once.
+    raw = readings.select(*FEED_COLUMNS).distinct().toPandas()
     daily = (
         raw.groupby(["store_id", "region", "product_id", "date"])
         .agg(
