@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.memory import returning
 from shelfwise.llm.samples import labelled_sample
 from shelfwise.llm.steps import Steps
 from shelfwise.llm.words import mix
@@ -216,8 +218,7 @@ def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
     with score 0 and not known.
     """
 
-    @F.pandas_udf("lang_pred string, score double, known boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def answered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, int] = {}
         table: list[np.ndarray] = []
         for texts in batches:
@@ -225,7 +226,7 @@ def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
             group: list[list[bytes]] = []
             size = 0
             for i, text in enumerate(texts):
-                group.append(_words(text) if model else [])
+                group.append(_words(text.as_py()) if model else [])
                 size += len(group[-1])
                 if size >= _GROUP_WORDS or i == len(texts) - 1:
                     if len(known) > _KNOWN_WORDS:
@@ -242,7 +243,13 @@ def identify_language(model: LanguageModel | None) -> Callable[[str], Column]:
                         fits = model.knows(distinct, table[0][[known[word] for word in distinct]])
                         answers.append((model.languages[best], float(shares[best]), fits))
                     group, size = [], 0
-            yield pd.DataFrame(answers, columns=["lang_pred", "score", "known"])
+            columns = zip(*answers, strict=True) if answers else ([], [], [])
+            types = pa.string(), pa.float64(), pa.bool_()
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang_pred", "score", "known"])
+
+    @F.arrow_udf("lang_pred string, score double, known boolean")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return returning(answered(batches))
 
     def guess(text: str) -> Column:
         nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("known"))

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.meetings import arrange_meetings, hold_meetings, keep_met, roots
+from shelfwise.llm.memory import returning
 from shelfwise.llm.words import mix, shingles, word_hashes
 from shelfwise.session import stored
 
@@ -90,7 +91,7 @@ def per_text(documents: DataFrame, work: Callable[[str | None], tuple], schema:
                 columns = [part["doc_id"], *(pa.array(c, f.type) for c, f in zip(zip(*answers, strict=True), list(arrow)[1:], strict=True))]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return documents.select("doc_id", "text").mapInArrow(answer, fields)
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: returning(answer(batches)), fields)
 
 
 def _likely(meeting: pd.DataFrame, least: int) -> pd.DataFrame:

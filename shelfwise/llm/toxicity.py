@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from shelfwise.llm.memory import returning
 from shelfwise.llm.samples import labelled_sample
 from shelfwise.llm.words import mix
 
@@ -106,19 +108,19 @@ def _telling(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[list[bytes],
     """Windows to train on: those of ordinary texts, and those whose beginning is much more common in toxic texts."""
     common = []
     for kind in (False, True):
-        seen = []
+        seen = {}
         for windows in (w for w, t in zip(texts, toxic, strict=True) if t == kind and w):
             codes, starts, sizes = _prefix_codes(windows)
-            place = np.arange(len(codes)) - np.repeat(starts, sizes)
             ends = np.append(starts[1:], len(codes)) - 1
-            counted = place >= _LEAST_PREFIX - 1
-            counted[ends] = True
-            # Near copies mostly share the smallest hash of three words in a row, and then count as one text.
+            # Near copies mostly share the smallest hash of three words in a row, and the first of them stands for all.
             rows = codes[ends].astype(np.uint64)
             rows = rows if len(rows) < 3 else mix(mix(rows[:-2]) + rows[1:-1]) + rows[2:]
-            seen.append(np.unique(codes[counted]).astype(np.uint64) << np.uint64(32) | mix(rows).min() >> np.uint64(32))
-        once = np.unique(np.concatenate(seen))
-        common.append((*np.unique(once >> np.uint64(32), return_counts=True), len(np.unique(once & np.uint64(0xFFFFFFFF)))))
+            copy = int(mix(rows).min())
+            if copy not in seen:
+                counted = np.arange(len(codes)) - np.repeat(starts, sizes) >= _LEAST_PREFIX - 1
+                counted[ends] = True
+                seen[copy] = np.unique(codes[counted])
+        common.append((*np.unique(np.concatenate(list(seen.values())), return_counts=True), len(seen)))
     (ordinary, n_ordinary, all_ordinary), (codes, n_toxic, all_toxic) = common
     at = np.minimum(np.searchsorted(ordinary, codes), max(len(ordinary) - 1, 0))
     usual = np.where(ordinary[at] == codes, n_ordinary[at], 0) if len(ordinary) else np.zeros(len(codes))
@@ -162,16 +164,15 @@ def toxicity_score(model: ToxicityModel | None) -> Callable[[str], Column]:
     gets the score of such texts; without a model every score is 0.
     """
 
-    @F.pandas_udf(DoubleType())
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         gains, known = model.gains() if model else None, {}
         for texts in batches:
             if not model:
-                yield pd.Series(np.zeros(len(texts)))
+                yield pa.array(np.zeros(len(texts)))
                 continue
             hits, sizes = np.zeros(len(texts)), np.zeros(len(texts))
             for i, text in enumerate(texts):
-                windows = _windows(text)
+                windows = _windows(text.as_py())
                 new = list({w for w in windows if w not in known})
                 if new:
                     if len(known) > _KNOWN_WINDOWS:
@@ -179,7 +180,11 @@ def toxicity_score(model: ToxicityModel | None) -> Callable[[str], Column]:
                         new = list(set(windows))
                     known.update(zip(new, (gains(new) >= model.least_gain).tolist(), strict=True))
                 hits[i], sizes[i] = sum([known[w] for w in windows]), len(windows)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(_evidence(hits, sizes) @ model.weights, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(_evidence(hits, sizes) @ model.weights, -30, 30))))
+
+    @F.arrow_udf(DoubleType())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return returning(scores(batches))
 
     return score
 
