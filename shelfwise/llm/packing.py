@@ -178,13 +178,6 @@ def _pieces(documents: pa.RecordBatch, tokenizer_file: str, length: int) -> Iter
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
-def _all_pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _pieces(batch, tokenizer_file, length)
-    # The words that the encoder remembers are of no use to other tasks of the worker.
-    word_encoder.cache_clear()
-
-
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Place ``counts[size]`` pieces of each size into as few sequences as best-fit finds.
 
@@ -257,7 +250,7 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048) -> DataF
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return returning(_all_pieces(batches, tokenizer_file, length))
+        return returning(piece for batch in batches for piece in _pieces(batch, tokenizer_file, length))
 
     columns = StructType([documents.schema["doc_id"]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", ArrayType(IntegerType()))
     cut_up = documents.select("doc_id", "text").mapInArrow(cut, columns)
