@@ -57,6 +57,38 @@ def supplier_performance(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def stock_age_by_delivery(readings: DataFrame, orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The deliveries that each store's latest stock of a product comes from, and how old they are.
+
+    Older goods sell first, so stock is traced to the newest deliveries up to its count.
+    What no delivery explains is one more row without a date.  The count joins its
+    deliveries as a last entry on the same line, so running totals do all of the tracing.
+    """
+    place = ["store_id", "product_id"]
+    latest = F.max(F.struct("date", (-F.col("inventory_level").cast("long")).alias("below")))
+    counts = readings.where(F.col("inventory_level").isNotNull()).groupBy(*place).agg(latest.alias("last"))
+    stock = counts.select(*place, F.col("last.date").alias("counted_on"), (-F.col("last.below")).alias("stock")).where("stock > 0")
+    placed = orders.select("po_id", *[clean_code(c).alias(c) for c in place]).dropna(subset=place)
+    arrived = (
+        placed.join(deliveries(receipts), "po_id")
+        .groupBy(*place, "received_on")
+        .agg(F.sum("units_accepted").cast("long").alias("accepted"))
+    )
+    whole = Window.partitionBy(*place)
+    newer = whole.orderBy(F.col("received_on").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    line = (
+        arrived.unionByName(stock.withColumn("accepted", F.col("stock")), allowMissingColumns=True)
+        .withColumns({"counted_on": F.max("counted_on").over(whole), "stock": F.max("stock").over(whole)})
+        .where(F.col("received_on").isNull() | (F.col("received_on") <= F.col("counted_on")))
+    )
+    untraced = F.col("stock") - F.coalesce(F.sum("accepted").over(newer), F.lit(0))
+    return (
+        line.withColumn("units", F.least("accepted", untraced))
+        .where("units > 0")
+        .select(*place, "received_on", "counted_on", "units", F.datediff("counted_on", "received_on").alias("age_days"))
+    )
+
+
 def late_delivery_stockouts(readings: DataFrame, orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Late orders with the dates on which their store was out of the product while it waited.
 

@@ -42,16 +42,23 @@ def match_queues(needs: DataFrame, spares: DataFrame, group: list[str]) -> DataF
     return pieces.dropna(subset=["from_store_id", "to_store_id"])
 
 
-def stock_transfer_plan(
+def needs_and_spares(
     readings: DataFrame, lookback_days: int = 30, lead_time_days: int = 7, safety_stock: int = 10, max_stock: int = 1_000_000
-) -> DataFrame:
-    """Units to move from stores above their target stock to stores of the region below it.
+) -> tuple[DataFrame, DataFrame]:
+    """Series below their target stock and series above it, with the units (above 0) that they lack or can spare.
 
     The target is the reorder point with safety stock.  A level above ``max_stock`` is
     too high to be true and gives nothing away.
     """
     stock = stock_against_target(readings, lookback_days, lead_time_days, safety_stock).dropna(subset=["inventory_level", "target"])
-    above = stock.select(*SERIES, "inventory_level", (F.col("inventory_level") - F.col("target")).cast("long").alias("units"))
+    above = stock.withColumn("units", (F.col("inventory_level") - F.col("target")).cast("long")).drop("target")
     needs = above.where("units < 0").withColumn("units", -F.col("units"))
-    spares = above.where((F.col("units") > 0) & (F.col("inventory_level") <= max_stock))
+    return needs, above.where((F.col("units") > 0) & (F.col("inventory_level") <= max_stock))
+
+
+def stock_transfer_plan(
+    readings: DataFrame, lookback_days: int = 30, lead_time_days: int = 7, safety_stock: int = 10, max_stock: int = 1_000_000
+) -> DataFrame:
+    """Units to move from stores above their target stock to stores of the region below it."""
+    needs, spares = needs_and_spares(readings, lookback_days, lead_time_days, safety_stock, max_stock)
     return match_queues(needs, spares, ["region", "product_id"])

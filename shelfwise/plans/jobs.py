@@ -18,18 +18,20 @@ from shelfwise.operators import (
     demand,
     forecasting,
     kpi,
+    level_shifts,
     normalize,
     quality,
     replenishment,
     segmentation,
     stock,
+    substitution,
     suppliers,
     transfers,
     turnover,
 )
 from shelfwise.operators.readings import null_key_quarantine as _null_key_quarantine
 from shelfwise.operators.readings import usable_readings
-from shelfwise.plans import warehouse
+from shelfwise.plans import publishing, warehouse
 from shelfwise.sources import committed, feed_csv, tables
 
 
@@ -221,6 +223,12 @@ def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.reorder_policy_backtest(readings(spark, data_dir))
 
 
+def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish transfers that cover shortages and, within a budget, orders for the rest; return the orders."""
+    root = warehouse.warehouse_root(spark, data_dir)
+    return publishing.replenishment_run(spark, readings(spark, data_dir), f"{root}/replenishment")
+
+
 # Suppliers.
 
 
@@ -229,6 +237,13 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_performance(tables.purchase_orders(spark, data_dir), tables.goods_receipts(spark, data_dir))
 
 
+def stock_age_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that the stock on hand comes from, newest first, and their age at the count."""
+    return suppliers.stock_age_by_delivery(
+        readings(spark, data_dir), tables.purchase_orders(spark, data_dir), tables.goods_receipts(spark, data_dir)
+    )
+
+
 def late_delivery_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late orders whose store ran out of the product while it waited, with the dates out of stock."""
     return suppliers.late_delivery_stockouts(
@@ -264,6 +279,12 @@ def turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.turnover_trend(readings(spark, data_dir))
 
 
+def monthly_sales_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish monthly sales with late records posted to a month still open, so closed months never change."""
+    root = warehouse.warehouse_root(spark, data_dir)
+    return publishing.publish_sales_close(spark, tables.stock_feed(spark, data_dir), f"{root}/sales_close")
+
+
 def tied_up_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money held in stock at each month's end per region and category, and the part in slow-moving goods."""
     return turnover.tied_up_capital(*_with_products(spark, data_dir))
@@ -425,6 +446,16 @@ def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFr
     return demand.exponential_smoothing_forecast(readings(spark, data_dir))
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a series' daily sales moved to a lasting new level, with the levels around them."""
+    return level_shifts.demand_level_shifts(readings(spark, data_dir))
+
+
+def stockout_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of a category that sell more while another is out of stock, against stores that still have it."""
+    return substitution.stockout_substitution(*_with_products(spark, data_dir))
+
+
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct (store, product) series per region and month (HyperLogLog++)."""
     return demand.approx_distinct_series(readings(spark, data_dir))
