@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,10 @@ from shelfwise.llm.words import words_and_endings
 from shelfwise.session import stored
 
 CLASSES, CLASS_WORDS, ENDINGS, HIDDEN = 32, 32, 61, 24
-WINDOW, LANES, TRAIN_LANES = 32, 512, 96
-# The network's weights are fitted to this many documents; counts cover all.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 4_000, 100_000
+WINDOW, LANES, TRAIN_LANES = 32, 512, 128
+# Training: tokens lined up at once, the least a task should learn from, the part of
+# the texts that the first round takes, and how many tasks' weights are merged at once.
+TRAIN_TOKENS, TASK_TOKENS, FIRST_ROUND, MERGED = 500_000, 1_000_000, 10, 32
 # Counts of this many of the commonest words go to every task; those of all others are joined.
 COMMON_WORDS = 200_000
 _GROUP_TOKENS = 4_000_000
@@ -58,9 +60,20 @@ def _class_of(inputs: np.ndarray) -> np.ndarray:
     return np.where(inputs < _COMMON, inputs // CLASS_WORDS, inputs - _COMMON + CLASSES)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_softmax(x: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The logarithm of each row's chosen probability, and its slopes.
+
+    All rows share their biases, so shifting them by one common maximum is enough.
+    """
+    x -= x.max()
+    rows, picked = np.arange(len(x)), x[np.arange(len(x)), chosen]
+    shares = np.exp(x, out=x)
+    totals = shares @ np.ones(x.shape[1], dtype=x.dtype)
+    if not with_slopes:
+        return picked - np.log(totals), None
+    shares *= (-1 / totals)[:, None]
+    shares[rows, chosen] += 1
+    return picked - np.log(totals), shares
 
 
 def _run(weights: dict, inputs: np.ndarray, fresh: np.ndarray, active: np.ndarray, state: np.ndarray, trace: list | None) -> np.ndarray:
@@ -83,12 +96,9 @@ def _run(weights: dict, inputs: np.ndarray, fresh: np.ndarray, active: np.ndarra
 def _log_likelihood(weights: dict, before: np.ndarray, inputs: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """The natural logarithm of each token's probability (for an ending class, of the class alone)."""
     classes = _class_of(inputs)
-    rows = np.arange(len(inputs))
-    logs = _log_softmax(before @ weights["class"] + weights["class_bias"])
-    out, back = logs[rows, classes], None
+    out, error = _log_softmax(before @ weights["class"] + weights["class_bias"], classes, slopes is not None)
+    back = None
     if slopes is not None:
-        error = -np.exp(logs)
-        error[rows, classes] += 1
         slopes["class"], slopes["class_bias"] = before.T @ error, error.sum(axis=0)
         back = error @ weights["class"].T
         slopes["word"], slopes["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
@@ -98,11 +108,9 @@ def _log_likelihood(weights: dict, before: np.ndarray, inputs: np.ndarray, slope
         members = order[bounds[k] : bounds[k + 1]]
         if len(members):
             seen, word = before[members], inputs[members] - k * CLASS_WORDS
-            logs = _log_softmax(seen @ weights["word"][k] + weights["word_bias"][k])
-            out[members] += logs[np.arange(len(members)), word]
+            logs, error = _log_softmax(seen @ weights["word"][k] + weights["word_bias"][k], word, slopes is not None)
+            out[members] += logs
             if slopes is not None:
-                error = -np.exp(logs)
-                error[np.arange(len(members)), word] += 1
                 slopes["word"][k], slopes["word_bias"][k] = seen.T @ error, error.sum(axis=0)
                 back[members] += error @ weights["word"][k].T
     return out, back
@@ -149,43 +157,131 @@ def _laid_out(documents: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np
     return order, inputs, fresh, steps
 
 
-def train_model(texts: list[str], common: np.ndarray, passes: int = 2) -> RecurrentModel:
-    """Fit the network to ``texts`` by truncated backpropagation; ``common`` has word hashes, commonest first."""
-    common = common[:_COMMON]
+def first_model(common: np.ndarray, word_counts: np.ndarray, ending_counts: np.ndarray) -> RecurrentModel:
+    """An untrained network for the ``common`` word hashes, commonest first.
+
+    Its biases are the logarithms of the corpus counts (above 0), so it only has to learn what
+    context adds.
+    """
     order = np.argsort(common)
     rng = np.random.default_rng(4)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    model = RecurrentModel(common[order], order, {})
-    documents = [model.inputs(*_tokens(text)) for text in texts]
-    # The biases start at the logarithms of the sample's counts, so that the network only learns what context adds.
-    seen = np.bincount(np.concatenate(documents or [order[:0]]), minlength=_COMMON + ENDINGS).astype(np.float32) + 0.1
-    words = seen[:_COMMON].reshape(CLASSES, CLASS_WORDS)
-    model.weights = weights = {
+    words, endings = word_counts.reshape(CLASSES, CLASS_WORDS).astype(np.float32), ending_counts.astype(np.float32)
+    weights = {
         "input": draw(_COMMON + ENDINGS, 3 * HIDDEN), "carry": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, CLASSES + ENDINGS), "class_bias": np.log(np.concatenate([words.sum(axis=1), seen[_COMMON:]])),
+        "class": draw(HIDDEN, CLASSES + ENDINGS), "class_bias": np.log(np.concatenate([words.sum(axis=1), endings])),
         "word": draw(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.log(words),
     }
-    if not documents:
-        return model
-    _, inputs, fresh, steps = _laid_out(documents, TRAIN_LANES)
-    mean, spread = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
-    updates, windows = 0, range(0, len(steps.active), WINDOW)
-    for _ in range(passes):
+    return RecurrentModel(common[order], order, weights)
+
+
+class Trainer:
+    """Fits a copy of a model's weights to one group of documents after another."""
+
+    def __init__(self, model: RecurrentModel, rate: float):
+        self.weights = {k: w.copy() for k, w in model.weights.items()}
+        self.mean, self.spread = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
+        self.rate, self.updates, self.tokens = rate, 0, 0
+
+    def learn(self, documents: list[np.ndarray]) -> None:
+        """One pass of truncated backpropagation over whole documents, given as model inputs.
+
+        The documents are lined up and cut into lanes of equal length, so a long one is
+        learned by several lanes at once.
+        """
+        line = np.concatenate(documents)
+        begins = np.zeros(len(line), dtype=bool)
+        begins[np.cumsum([0] + [len(d) for d in documents[:-1]])] = True
+        cuts = np.linspace(0, len(line), min(TRAIN_LANES, len(line)) + 1).astype(np.int64)
+        begins[cuts[:-1]] = True
+        steps = Steps(np.diff(cuts))
+        inputs, fresh = np.empty_like(line), np.empty_like(begins)
+        inputs[steps.place], fresh[steps.place] = line, begins
         state = np.zeros((steps.active[0], HIDDEN), dtype=np.float32)
-        for t in windows:
+        for t in range(0, len(steps.active), WINDOW):
             active = steps.active[t : t + WINDOW]
             part = slice(steps.first[t], steps.first[t] + active.sum())
             trace, slopes = [], {}
-            before = _run(weights, inputs[part], fresh[part], active, state, trace)
-            _, back = _log_likelihood(weights, before, inputs[part], slopes)
-            _backpropagate(weights, trace, inputs[part], fresh[part], back, slopes)
-            updates += 1
-            rate = 0.01 * (1 - updates / (passes * len(windows) + 1))
-            for k, slope in slopes.items():
-                slope /= active.sum()
-                mean[k] += 0.1 * (slope - mean[k])
-                spread[k] += 0.01 * (slope * slope - spread[k])
-                weights[k] += rate * (mean[k] / (1 - 0.9**updates)) / (np.sqrt(spread[k] / (1 - 0.99**updates)) + 1e-6)
+            before = _run(self.weights, inputs[part], fresh[part], active, state, trace)
+            _, back = _log_likelihood(self.weights, before, inputs[part], slopes)
+            _backpropagate(self.weights, trace, inputs[part], fresh[part], back, slopes)
+            self._update(slopes, active.sum())
+        self.tokens += len(line)
+
+    def _update(self, slopes: dict, n: int) -> None:
+        self.updates += 1
+        for k, slope in slopes.items():
+            slope /= n
+            self.mean[k] += 0.1 * (slope - self.mean[k])
+            self.spread[k] += 0.01 * (slope * slope - self.spread[k])
+            step = self.mean[k] / (1 - 0.9**self.updates) / (np.sqrt(self.spread[k] / (1 - 0.99**self.updates)) + 1e-6)
+            self.weights[k] += self.rate * step
+
+
+def _packed(weights: dict) -> bytes:
+    return np.concatenate([weights[k].ravel() for k in sorted(weights)]).astype(np.float32).tobytes()
+
+
+def _unpacked(values: np.ndarray, like: dict) -> dict:
+    names = sorted(like)
+    ends = np.cumsum([like[k].size for k in names])
+    return {k: part.reshape(like[k].shape).copy() for k, part in zip(names, np.split(values, ends[:-1]), strict=True)}
+
+
+def _mean_weights(trained: DataFrame) -> np.ndarray | None:
+    """The mean of all rows' weights, each counting by its tokens.
+
+    Rows are merged a few at a time in tasks, level by level, until so few are left that
+    the last merge is small, however many tasks have trained.
+    """
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, tokens = 0.0, 0
+        for batch in batches:
+            for weights, n in zip(batch["weights"], batch["tokens"], strict=True):
+                total, tokens = total + np.frombuffer(weights, dtype=np.float32) * float(n), tokens + n
+        if tokens:
+            yield pd.DataFrame({"weights": [(total / tokens).astype(np.float32).tobytes()], "tokens": [tokens]})
+
+    level = stored(trained, "trained-weights")
+    while (n := level.count()) > MERGED:
+        groups = level.repartition(-(-n // MERGED), F.monotonically_increasing_id())
+        level = stored(groups.mapInPandas(merge, level.schema), "trained-weights")
+    merged = list(merge([level.toPandas()]))
+    return np.frombuffer(merged[0]["weights"][0], dtype=np.float32) if merged else None
+
+
+def train_model(texts: DataFrame, model: RecurrentModel, n_tokens: int) -> RecurrentModel:
+    """Fit ``model`` to all of ``texts`` (text), which have about ``n_tokens`` words and ends.
+
+    Every text is learned once, in tasks that each train their own copy of the weights.  A
+    first round takes one text in ``FIRST_ROUND``; its mean weights are what the second
+    round, over all others, starts from.  Tasks read several partitions where these are too
+    small to learn from on their own.
+    """
+
+    def train(batches: Iterator[pd.DataFrame], start: RecurrentModel, rate: float) -> Iterator[pd.DataFrame]:
+        trainer, group, size = Trainer(start, rate), [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                group.append(start.inputs(*_tokens(text)))
+                size += len(group[-1])
+                if size >= TRAIN_TOKENS:
+                    trainer.learn(group)
+                    group, size = [], 0
+        if group:
+            trainer.learn(group)
+        if trainer.tokens:
+            yield pd.DataFrame({"weights": [_packed(trainer.weights)], "tokens": [trainer.tokens]})
+
+    early = F.pmod(F.xxhash64(F.lit("round"), "text"), F.lit(FIRST_ROUND)) == 0
+    for part, share, rate in ((early, 1 / FIRST_ROUND, 0.01), (~early, 1.0, 0.003)):
+        tasks = max(1, int(n_tokens * share / TASK_TOKENS))
+        run = partial(train, start=model, rate=rate)
+        trained = texts.select("text").where(part).coalesce(tasks).mapInPandas(run, "weights binary, tokens long")
+        values = _mean_weights(trained)
+        if values is not None:
+            model = RecurrentModel(model.hashes, model.numbers, _unpacked(values, model.weights))
     return model
 
 
@@ -243,7 +339,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     A null or empty text is its end alone.  Repeated rows get equal scores.  Without
     training documents every word is unknown.  An empty table gives no rows.
 
-    Word counts cover all training documents.  The commonest words' counts, a
+    Word counts and training cover all documents that aren't held out.  The commonest words' counts, a
     bounded table, go to every task; the other words of each text are joined with
     their counts, and none of those is common enough to make a hot key.
     """
@@ -257,11 +353,10 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     mass[by_ending.index] += by_ending["n"] + 0.1 * by_ending["kinds"]
     np.subtract.at(mass, common["ending"], common["n"] + 0.1)
 
-    picked = training.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = training.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(picked.distinct()), "doc_id").toPandas()
     top_words = top["word"].to_numpy(np.int64).view(np.uint64)
-    filler = np.arange(1, _COMMON + 1, dtype=np.uint64)
-    model = train_model(sample.sort_values("doc_id")["text"].tolist(), np.concatenate([top_words, filler])[:_COMMON] if len(top) else filler)
+    hashes, word_counts = np.arange(1, _COMMON + 1, dtype=np.uint64), np.full(_COMMON, 0.1)
+    hashes[: len(common)], word_counts[: len(common)] = top_words[:_COMMON], common["n"] + 0.1
+    model = train_model(training, first_model(hashes, word_counts, np.maximum(mass, 0.1)), total)
 
     order = np.argsort(top_words)
     known, known_log = top_words[order], np.log10(top["n"].to_numpy(float) + 0.1)[order]

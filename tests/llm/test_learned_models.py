@@ -147,9 +147,35 @@ def test_language_model_counts_exactly_and_beats_unigrams(spark, texts, monkeypa
     assert score_texts(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def untrained():
+    return recurrent_lm.first_model(np.arange(1, 1025, dtype=np.uint64), np.ones(1024), np.ones(recurrent_lm.ENDINGS))
+
+
 def test_probabilities_of_the_network_add_up_to_one():
-    model = recurrent_lm.train_model(["a b c " * 50], np.arange(1, 1025, dtype=np.uint64), passes=1)
+    trainer = recurrent_lm.Trainer(untrained(), 0.01)
+    trainer.learn([np.arange(300) % 7, np.arange(50) * 20])
     state = np.random.default_rng(0).normal(size=(1, recurrent_lm.HIDDEN)).astype(np.float32)
     outcomes = np.arange(1024 + recurrent_lm.ENDINGS)
-    logs, _ = recurrent_lm._log_likelihood(model.weights, np.repeat(state, len(outcomes), axis=0), outcomes)
+    logs, _ = recurrent_lm._log_likelihood(trainer.weights, np.repeat(state, len(outcomes), axis=0), outcomes)
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_weights_of_many_tasks_are_averaged_by_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "MERGED", 4)
+    trained = [(np.array([i, -i, 1], dtype=np.float32).tobytes(), i) for i in range(1, 50)]
+    found = recurrent_lm._mean_weights(spark.createDataFrame(trained, "weights binary, tokens long").repartition(9))
+    assert found == pytest.approx([33, -33, 1], rel=1e-5)
+    assert recurrent_lm._mean_weights(spark.createDataFrame([], "weights binary, tokens long")) is None
+
+
+def test_long_texts_teach_the_network_too(spark):
+    """A phrase that training texts of over 100,000 characters alone hold is expected in new texts."""
+    rng = random.Random(3)
+    common, phrase = prose(rng, "aa", 30), "one two three four five six seven eight "
+    ids = iter(range(10_000))
+    learned, new = ((i for i in ids if not out(i, 10)), [i for i in range(10_000, 10_300) if out(i, 10)])
+    rows = [(next(learned), " ".join(rng.choices(common, k=40))) for _ in range(2000)]
+    rows += [(next(learned), f"{n} " + phrase * 2600) for n in range(30)] + [(i, phrase * 5) for i in new]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where("doc_id >= 10000").collect()
+    assert len(found) == len(new) > 10
+    assert sum(r.score for r in found) > 0.5 * sum(r.base_score for r in found)
