@@ -59,11 +59,18 @@ def latest(spark: SparkSession, root: str) -> tuple[int, str, str | None] | None
 
 
 def commit(spark: SparkSession, root: str, token: str, detail: str | None = None) -> int:
-    """Append the commit row of ``token``; its data must already be written."""
+    """Append the commit row of ``token``; its data must already be written.
+
+    An executor writes the row and the log is listed here, so a row that can't be found
+    again shows that they don't share the folder.
+    """
     last = latest(spark, root)
     seq = last[0] + 1 if last else 1
     row = spark.createDataFrame([(seq, token, detail)], LOG_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    log = _read_or_none(spark, f"{root}/_commits", LOG_SCHEMA)
+    if log is None or log.where(F.col("token") == token).isEmpty():
+        raise RuntimeError(f"{root} must be in a folder shared by all executors")
     return seq
 
 
