@@ -23,14 +23,21 @@ def _first_record() -> Window:
     )
 
 
+def first_dates(readings: DataFrame) -> DataFrame:
+    """The first date on which a product was recorded with each set of attributes."""
+    return readings.groupBy("product_id", "category", "price", "seasonality").agg(F.min("date").alias("date"))
+
+
 def dim_products(readings: DataFrame) -> DataFrame:
     """One row per product, with the attributes of its earliest reading.
 
     Ties on the earliest date go to the smallest category, then price, then
-    seasonality, NULL first; later records never change a product.
+    seasonality, NULL first; later records never change a product.  Readings are first
+    reduced to the first date of each set of attributes with a hash aggregate, so only
+    the few sets that a product has had are sorted.
     """
     return (
-        readings.select("product_id", "date", "category", "price", "seasonality")
+        first_dates(readings)
         .withColumn("_rn", F.row_number().over(_first_record()))
         .where(F.col("_rn") == 1)
         .select("product_id", "category", "price", "seasonality")
