@@ -106,7 +106,9 @@ def late_delivery_stockouts(readings: DataFrame, orders: DataFrame, receipts: Da
     late = own_first.where(
         F.col("promised_on").isNotNull() & (F.col("first_on").isNull() | (F.col("first_on") > F.col("promised_on")))
     )
-    out_of_stock = readings.groupBy(*place, "date").agg(F.min("inventory_level").alias("lowest")).where("lowest = 0")
+    # Readings above 0 can't make a lowest level of 0, so they needn't be grouped.
+    empty = readings.where("inventory_level <= 0")
+    out_of_stock = empty.groupBy(*place, "date").agg(F.min("inventory_level").alias("lowest")).where("lowest = 0")
 
     line = (
         out_of_stock.select(*place, "date", F.lit(1).alias("out"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from shelfwise.operators import normalize
+from shelfwise.operators import normalize, stock, suppliers
 from shelfwise.schemas import STOCK_FEED_SCHEMA
 from tests.test_new_and_late_data import record
 
@@ -28,3 +28,14 @@ def test_product_attributes_are_found_without_sorting_readings(spark):
     found = normalize.dim_products(rows)
     assert {(r.product_id, r.category) for r in found.collect()} == {("P1", "B"), ("P2", None)}
     assert re.search(r"HashAggregate\(keys=\[product_id.*partial_min\(date", plan(found))
+
+
+def test_only_empty_shelves_are_grouped_for_late_deliveries(spark):
+    orders = spark.createDataFrame([(1, "V1", "S1", "P1", dt.date(2024, 1, 1), dt.date(2024, 1, 3), 5)], "po_id long, supplier_id string, store_id string, product_id string, ordered_on date, promised_on date, units_ordered int")
+    receipts = spark.createDataFrame([], "po_id long, receipt_no int, received_on date, units_received int, units_rejected int")
+    days = [dt.date(2024, 1, d) for d in (4, 5, 6)]
+    # Out on the 4th; on the 5th another count is negative; on the 6th there is stock.
+    rows = feed(spark, record(days[0], level=0), record(days[0], level=3), record(days[1], level=0), record(days[1], level=-1), record(days[2], level=9))
+    found = suppliers.late_delivery_stockouts(rows, orders, receipts)
+    assert [r.stockout_dates for r in found.collect()] == [1]
+    assert re.search(r"inventory_level#\d+ <= 0", plan(found))
