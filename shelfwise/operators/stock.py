@@ -242,8 +242,12 @@ def stock_reconciliation(readings: DataFrame) -> DataFrame:
     comparison spans; movements on days without a count are not in the
     feed, so only one-day gaps are strict checks.  A record that a resent file
     repeats counts once.
+
+    The distinct records move to their series once, where their days are summed and compared.
     """
-    daily = readings.select(*FEED_COLUMNS).distinct().groupBy(*SERIES, "date").agg(
+    records = readings.select(*FEED_COLUMNS).distinct()
+    by_series = records.select(*SERIES, "date", "inventory_level", "units_ordered", "units_sold").repartition(*SERIES)
+    daily = by_series.groupBy(*SERIES, "date").agg(
         F.min("inventory_level").alias("inventory_level"),
         F.sum("units_ordered").cast("long").alias("units_ordered"),
         F.sum("units_sold").cast("long").alias("units_sold"),

@@ -39,3 +39,7 @@ def test_only_empty_shelves_are_grouped_for_late_deliveries(spark):
     found = suppliers.late_delivery_stockouts(rows, orders, receipts)
     assert [r.stockout_dates for r in found.collect()] == [1]
     assert re.search(r"inventory_level#\d+ <= 0", plan(found))
+
+
+def test_reconciliation_moves_records_twice(spark):
+    assert shuffles(stock.stock_reconciliation(feed(spark, record(dt.date(2024, 1, 1))))) == 2
