@@ -19,25 +19,37 @@ def stockout_substitution(readings: DataFrame, products: DataFrame) -> DataFrame
 
     Products meet within one store, date and category only.  What a store contributes to a
     pair is bounded by its dates, and what a date contributes by the stores that ran out.
+    The pairs are made and measured where the store's category already is, so only their
+    indexes move on.
     """
     daily = (
         readings.select(*FEED_COLUMNS)
+        .repartition("store_id", "product_id")
         .distinct()
         .groupBy("store_id", "product_id", "date")
         .agg(F.min("inventory_level").alias("stock"), F.sum("units_sold").alias("units"))
         .where("stock >= 0")
     )
-    goods = with_category(daily, products)
-    shelf = ["store_id", "date", "category"]
-    missed = goods.select(*shelf, "product_id", (F.col("stock") == 0).alias("gap"))
-    bought = goods.where((F.col("stock") > 0) & F.col("units").isNotNull()).select(
-        *shelf, F.col("product_id").alias("substitute_id"), "units"
+    goods = with_category(daily, products).where(F.col("category").isNotNull())
+    shelves = (
+        goods.repartition("store_id", "category")
+        .groupBy("store_id", "category", "date")
+        .agg(F.collect_list(F.struct("product_id", "stock", "units")).alias("goods"))
+    )
+    bought = F.filter("goods", lambda item: (item.stock > 0) & item.units.isNotNull())
+    missed = shelves.select("store_id", "category", "date", F.explode("goods").alias("missed"), bought.alias("bought"))
+    met = missed.select(
+        "store_id",
+        "category",
+        "date",
+        F.col("missed.product_id").alias("product_id"),
+        (F.col("missed.stock") == 0).alias("gap"),
+        F.inline("bought").alias("substitute_id", "_", "units"),
     )
     pair = ["product_id", "substitute_id"]
     in_store = (
-        missed.join(bought, shelf)
-        .where("product_id <> substitute_id")
-        .groupBy("store_id", *pair)
+        met.where("product_id <> substitute_id")
+        .groupBy("store_id", "category", *pair)
         .agg(F.avg(F.when(~F.col("gap"), F.col("units"))).alias("usual"), F.collect_list(F.struct("date", "gap", "units")).alias("days"))
         .where("usual > 0")
     )

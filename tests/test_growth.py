@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from shelfwise.operators import normalize, stock, suppliers
+from shelfwise.operators import normalize, stock, substitution, suppliers
 from shelfwise.schemas import STOCK_FEED_SCHEMA
 from tests.test_new_and_late_data import record
 
@@ -43,3 +43,10 @@ def test_only_empty_shelves_are_grouped_for_late_deliveries(spark):
 
 def test_reconciliation_moves_records_twice(spark):
     assert shuffles(stock.stock_reconciliation(feed(spark, record(dt.date(2024, 1, 1))))) == 2
+
+
+def test_substitutes_are_paired_where_their_store_is(spark):
+    rows = feed(spark, record(dt.date(2024, 1, 1)))
+    products = spark.createDataFrame([("P1", "Food")], "product_id string, category string")
+    # The only join attaches the category.
+    assert len(re.findall(r"HashJoin|MergeJoin", plan(substitution.stockout_substitution(rows, products)))) == 1
