@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.readings import with_category
+from shelfwise.session import stored
 
 PATTERN_FEATURES = ["mean_daily_units", "cv_daily_units", "weekend_share", "promo_share"]
 
@@ -28,10 +29,12 @@ def store_profiles(readings: DataFrame, products: DataFrame) -> DataFrame:
         "category", F.coalesce("category", F.lit("unknown"))
     )
     store_total = F.sum("units").over(Window.partitionBy("store_id"))
-    long = (
+    # Names of the share columns, shares and largest share are all read from this small table.
+    long = stored(
         by_category.groupBy("store_id", "category")
         .agg(F.sum("units").alias("units"))
-        .withColumn("share", F.when(store_total > 0, F.col("units") / store_total).otherwise(F.lit(0.0)))
+        .withColumn("share", F.when(store_total > 0, F.col("units") / store_total).otherwise(F.lit(0.0))),
+        "category-shares",
     )
     top = long.groupBy("store_id").agg(
         F.min_by("category", F.struct(F.negative("share"), "category")).alias("top_category"),
@@ -67,7 +70,8 @@ def store_profiles(readings: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_clustering(readings: DataFrame, products: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Segment number (0..k-1) of every store, with the measures that describe it."""
-    profiles = store_profiles(readings, products)
+    # Scaling and clustering read the profiles again and again: one row per store, not all readings.
+    profiles = stored(store_profiles(readings, products), "store-profiles")
     share_cols = [c for c in profiles.columns if c.startswith("share_")]
     assembler = VectorAssembler(inputCols=PATTERN_FEATURES + share_cols, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)

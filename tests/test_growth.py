@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from shelfwise.operators import normalize, stock, substitution, suppliers
+from shelfwise.operators import normalize, segmentation, stock, substitution, suppliers
 from shelfwise.schemas import STOCK_FEED_SCHEMA
 from tests.test_new_and_late_data import record
 
@@ -50,3 +50,12 @@ def test_substitutes_are_paired_where_their_store_is(spark):
     products = spark.createDataFrame([("P1", "Food")], "product_id string, category string")
     # The only join attaches the category.
     assert len(re.findall(r"HashJoin|MergeJoin", plan(substitution.stockout_substitution(rows, products)))) == 1
+
+
+def test_store_segments_read_profiles_that_are_computed_once(spark):
+    one = [record(dt.date(2024, 1, d), sold=d) for d in (1, 2, 3)]
+    other = [(r[0], "S2", *r[2:6], 50, *r[7:]) for r in one]
+    rows = feed(spark, *one, *other)
+    found = segmentation.store_clustering(rows, normalize.dim_products(rows))
+    assert {(r.store_id, r.total_units) for r in found.collect()} == {("S1", 6), ("S2", 150)}
+    assert "Aggregate" not in plan(found)
