@@ -1,9 +1,10 @@
 """Streaming removal of repeated stock records, keeping each record's first arrival.
 
 Two records are copies when their 15 delivered fields are equal (NULL equal
-to NULL).  The stream keeps, per distinct record, the earliest
-(received_at, batch_id) seen; that state is never expired, because a copy
-may arrive arbitrarily late.  For large state use the RocksDB state store.
+to NULL).  Every micro-batch stores its distinct records, each with its earliest
+(received_at, batch_id); reading the table keeps the earliest of all micro-batches.
+These stored records are all the memory the stream needs, and they are never
+expired, because a copy may arrive arbitrarily late.
 """
 
 from __future__ import annotations
@@ -26,31 +27,31 @@ FIRSTS_SCHEMA = T.StructType(
 )
 
 
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """One row per distinct record with the batch and time of its earliest arrival."""
+    return (
+        records.groupBy(*FEED_COLUMNS)
+        .agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
+        .select(*FEED_COLUMNS, "_first.batch_id", "_first.received_at")
+    )
+
+
 def start(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     records = spark.readStream.schema(STOCK_FEED_SCHEMA).parquet(landing_dir)
-    firsts = records.groupBy(*FEED_COLUMNS).agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
 
-    def emit(updates: DataFrame, epoch: int) -> None:
+    def store(micro: DataFrame, epoch: int) -> None:
         token = committed.fresh_token()
-        rows = updates.select(
-            *FEED_COLUMNS, F.col("_first.batch_id").alias("batch_id"), F.col("_first.received_at").alias("received_at")
-        )
-        committed.write_part(rows, f"{out_dir}/firsts", token)
-        commit_epoch(updates.sparkSession, out_dir, token, epoch)
+        committed.write_part(first_arrivals(micro), f"{out_dir}/firsts", token)
+        commit_epoch(micro.sparkSession, out_dir, token, epoch)
 
-    writer = firsts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
+    writer = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def distinct_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per distinct record with the batch and time of its earliest arrival."""
+    """Every distinct record received so far, as it first arrived."""
     tokens = [token for token, _ in epoch_entries(spark, out_dir).values()]
-    firsts = committed.read_parts(spark, f"{out_dir}/firsts", tokens, FIRSTS_SCHEMA)
-    return (
-        firsts.groupBy(*FEED_COLUMNS)
-        .agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
-        .select(*FEED_COLUMNS, "_first.batch_id", "_first.received_at")
-    )
+    return first_arrivals(committed.read_parts(spark, f"{out_dir}/firsts", tokens, FIRSTS_SCHEMA))

@@ -7,6 +7,7 @@ import re
 
 from shelfwise.operators import normalize, segmentation, stock, substitution, suppliers
 from shelfwise.schemas import STOCK_FEED_SCHEMA
+from shelfwise.streaming import dedup
 from tests.test_new_and_late_data import record
 
 
@@ -59,3 +60,14 @@ def test_store_segments_read_profiles_that_are_computed_once(spark):
     found = segmentation.store_clustering(rows, normalize.dim_products(rows))
     assert {(r.store_id, r.total_units) for r in found.collect()} == {("S1", 6), ("S2", 150)}
     assert "Aggregate" not in plan(found)
+
+
+def test_deduplicating_stream_keeps_no_state_beside_its_table(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    day, early, late = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 5, 2)
+    # The copy that arrived first comes in the second run.
+    for batch, received in ((2, late), (1, early), (3, late)):
+        feed(spark, record(day, batch=batch, received=received)).write.mode("append").parquet(landing)
+        dedup.start(spark, landing, out, checkpoint).awaitTermination()
+    assert [(r.batch_id, r.received_at) for r in dedup.distinct_records(spark, out).collect()] == [(1, early)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
