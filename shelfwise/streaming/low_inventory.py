@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions import round_half_away, safe_ratio
+from shelfwise.operators.normalize import first_dates
 from shelfwise.operators.readings import usable_readings, with_category
 from shelfwise.schemas import (
     DATE,
@@ -59,6 +60,22 @@ def _top1(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _latest(levels: DataFrame) -> DataFrame:
+    """The latest date of every series and its lowest level, NULL last.
+
+    Date and level are compared as one number, which a hash aggregate can keep: the
+    day above bit 33, below it 2^31 less the level, or 0 without a level.
+    """
+    low = F.coalesce(F.lit(1 << 31) - F.col("inventory_level"), F.lit(0))
+    place = F.shiftleft(F.unix_date("date").cast("long"), 33) + low
+    kept = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return levels.groupBy(*SERIES).agg(F.max(place).alias("_place")).select(
+        *SERIES,
+        F.date_from_unix_date(F.shiftright("_place", 33).cast("int")).alias("date"),
+        F.when(kept > 0, F.lit(1 << 31) - kept).cast("int").alias("inventory_level"),
+    )
+
+
 def merge_state(
     prev_latest: DataFrame,
     prev_daily: DataFrame,
@@ -68,11 +85,7 @@ def merge_state(
     lookback_days: int,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold new usable readings into the three state tables."""
-    latest = _top1(
-        prev_latest.unionByName(readings.select(*LATEST.fieldNames())),
-        SERIES,
-        [F.col("date").desc(), F.col("inventory_level").asc_nulls_last()],
-    )
+    latest = _latest(prev_latest.unionByName(readings.select(*LATEST.fieldNames())))
     new_daily = readings.groupBy(*SERIES, "date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("units_sold").cast("long").alias("units_sum"),
@@ -86,7 +99,7 @@ def merge_state(
     if window_end is not None:
         daily = daily.where(F.col("date") >= F.date_sub(F.lit(window_end), lookback_days))
     origin = _top1(
-        prev_origin.unionByName(readings.select(*ORIGIN.fieldNames())),
+        prev_origin.unionByName(first_dates(readings)),
         ["product_id"],
         [
             F.col("date").asc(),

@@ -7,7 +7,7 @@ import re
 
 from shelfwise.operators import normalize, segmentation, stock, substitution, suppliers
 from shelfwise.schemas import STOCK_FEED_SCHEMA
-from shelfwise.streaming import dedup
+from shelfwise.streaming import dedup, low_inventory
 from tests.test_new_and_late_data import record
 
 
@@ -71,3 +71,17 @@ def test_deduplicating_stream_keeps_no_state_beside_its_table(spark, tmp_path):
         dedup.start(spark, landing, out, checkpoint).awaitTermination()
     assert [(r.batch_id, r.received_at) for r in dedup.distinct_records(spark, out).collect()] == [(1, early)]
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_latest_levels_are_kept_without_sorting(spark):
+    days = [dt.date(1969, 12, 30), dt.date(2024, 1, 2)]
+    rows = feed(
+        spark,
+        *[record(days[1], level=x) for x in (5, None, -3)],
+        record(days[0], level=1),
+        record(days[0], "P2", level=None),
+        *[record(days[0], "P3", level=x) for x in (2**31 - 1, None)],
+    )
+    found = low_inventory._latest(rows)
+    assert {(r.product_id, r.date, r.inventory_level) for r in found.collect()} == {("P1", days[1], -3), ("P2", days[0], None), ("P3", days[0], 2**31 - 1)}
+    assert "Sort" not in plan(found)
