@@ -32,13 +32,22 @@ def level_shifts(units: np.ndarray, min_dates: int, penalty: float) -> list[int]
     # For the remainder from each date on: its least cost, cuts, and first cut.
     cost, cuts, following = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64), np.full(n + 1, n)
     cost[n], cuts[n] = -per_cut, -1
+    lengths = np.arange(min_dates, n + 1, dtype=float)
     for start in [*range(n - min_dates, min_dates - 1, -1), 0]:
-        ends = np.arange(start + min_dates, n + 1)
-        spread = squares[ends] - squares[start] - (total[ends] - total[start]) ** 2 / (ends - start)
-        whole = np.maximum(spread, 0) + per_cut + cost[ends]
-        tied = np.flatnonzero(whole <= whole.min() * (1 + _TIE) + 1e-12 * per_cut)
-        best = tied[np.argmin(cuts[ends[tied]])]
-        cost[start], cuts[start], following[start] = whole[best], cuts[ends[best]] + 1, ends[best]
+        first = start + min_dates
+        sums = total[first:] - total[start]
+        sums *= sums
+        sums /= lengths[: n + 1 - first]
+        whole = squares[first:] - squares[start]
+        whole -= sums
+        np.maximum(whole, 0, out=whole)
+        whole += per_cut
+        whole += cost[first:]
+        end = first + int(whole.argmin())
+        tied = np.flatnonzero(whole <= whole[end - first] * (1 + _TIE) + 1e-12 * per_cut)
+        if len(tied) > 1:
+            end = first + int(tied[np.argmin(cuts[first + tied])])
+        cost[start], cuts[start], following[start] = whole[end - first], cuts[end] + 1, end
     found, at = [], following[0]
     while at < n:
         found.append(int(at))
