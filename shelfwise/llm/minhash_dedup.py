@@ -132,24 +132,15 @@ def _exact(meeting: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"class": classes, "root": roots(linked, classes)})[linked.any(axis=1)]
 
 
-def _filter_place(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(1 << _FILTER_BITS))
+def _maybe_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is among that of ``ids``, and few others; rows stay where they are.
 
-
-def _maybe_among(ids: DataFrame, column: str) -> Callable[[pd.Series], pd.Series]:
-    """A filter of fixed size that passes all ``ids`` and few other numbers."""
-    place = _filter_place(column)
-    words = ids.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64({column}), 32)))")).alias("bits"))
-    table = np.zeros(1 << _FILTER_BITS - 5, dtype=np.int64)
-    found = words.toPandas()
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
-
-    @F.pandas_udf("boolean")
-    def passes(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series(table[at >> 5] >> (at & 31) & 1 == 1)
-
-    return passes
+    Every task gets a table of one bit per hash value, whose size is fixed.
+    """
+    word = F.shiftright(F.pmod(F.xxhash64(column), F.lit(1 << _FILTER_BITS)), 5)
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64({column}), 32)))")
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -195,10 +186,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     families = stored(families.select(F.col("id").alias("class"), F.col("component_id").alias("family")), "families")
 
     members = families.join(classes.select("class", "doc_id"), "class")
-    passes = _maybe_among(members, "doc_id")
-
-    likely_members = source.where(passes(_filter_place("doc_id")))
-    sets = per_text(likely_members, lambda text: _rebuild(text, width), "class long, items binary")
+    # Filtering outside Python leaves one Python worker per core; a second one would keep its memory beside it.
+    sets = per_text(_maybe_among(source, members, "doc_id"), lambda text: _rebuild(text, width), "class long, items binary")
     sets = sets.join(members.select("class", "doc_id"), ["class", "doc_id"]).drop("doc_id")
     sized = families.join(classes.select("class", "n_shingles"), "class")
     links = hold_meetings(

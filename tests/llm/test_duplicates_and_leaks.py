@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from shelfwise.llm import minhash_dedup
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
@@ -81,6 +82,22 @@ def test_document_links_equal_brute_force(spark, width, percent):
     assert near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_texts_reach_their_python_step_without_another_before_it(spark, monkeypatch):
+    # Each core would need a second Python worker for that, and its memory.
+    plans, per_text = [], minhash_dedup.per_text
+
+    def watched(documents, *rest):
+        plans.append(documents._jdf.queryExecution().executedPlan().toString())
+        return per_text(documents, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "per_text", watched)
+    text = " ".join(words(random.Random(4), 40))
+    rows = [(1, text), (2, text + " end"), (3, "alone in this table of made up texts"), (None, text)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id} == {1: 1, 2: 1, 3: 3}
+    assert len(plans) == 2 and not any("Python" in plan for plan in plans)
+
+
 def test_benchmark_passages_are_found_within_the_edit_budget(spark):
     rng = random.Random(3)
     items = [" ".join(words(rng, 20)) for _ in range(5)]
