@@ -10,9 +10,10 @@ The state is carried from window to window up to the end of a document.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.samples import held_out
 from shelfwise.llm.steps import Steps
-from shelfwise.llm.words import words_and_endings
+from shelfwise.llm.words import words_of_texts
 from shelfwise.session import stored
 
 CLASSES, CLASS_WORDS, ENDINGS, HIDDEN = 32, 32, 61, 24
@@ -36,10 +37,17 @@ _END = np.uint64(0)
 _COMMON = CLASSES * CLASS_WORDS
 
 
-def _tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a text and of its end, and their ending classes."""
-    words, endings = words_and_endings(text)
-    return np.append(words, _END), np.append(endings % np.uint64(ENDINGS), _END).astype(np.int64)
+def _tokens(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the words and ends of a few texts at a time, their ending classes, and how many each text has."""
+    for words, endings, sizes in words_of_texts(texts):
+        ends = np.cumsum(sizes)
+        classes = (endings % np.uint64(ENDINGS)).astype(np.int64)
+        yield np.insert(words, ends, _END), np.insert(classes, ends, 0), sizes + 1
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    ends = np.cumsum(sizes).tolist()
+    return [values[a:b] for a, b in pairwise([0, *ends])]
 
 
 @dataclass
@@ -63,10 +71,13 @@ def _class_of(inputs: np.ndarray) -> np.ndarray:
 def _log_softmax(x: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """The logarithm of each row's chosen probability, and its slopes.
 
-    All rows share their biases, so shifting them by one common maximum is enough.
+    The largest bias of every row is 0, so a common shift, where context adds much, is enough.
     """
-    x -= x.max()
-    rows, picked = np.arange(len(x)), x[np.arange(len(x)), chosen]
+    highest = x.max(initial=0)
+    if highest > 40:
+        x -= highest
+    rows = np.arange(len(x))
+    picked = x[rows, chosen]
     shares = np.exp(x, out=x)
     totals = shares @ np.ones(x.shape[1], dtype=x.dtype)
     if not with_slopes:
@@ -77,18 +88,31 @@ def _log_softmax(x: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> tuple[
 
 
 def _run(weights: dict, inputs: np.ndarray, fresh: np.ndarray, active: np.ndarray, state: np.ndarray, trace: list | None) -> np.ndarray:
-    """Walk through one window; return the state before each token, and leave the last one in ``state``."""
+    """Walk through one window; return the state before each token, and leave the last one in ``state``.
+
+    Within a step, values are laid out with one row for each hidden unit, so that every gate
+    is one stretch of memory.
+    """
     before, at, h2 = np.empty((len(inputs), HIDDEN), dtype=np.float32), 0, 2 * HIDDEN
+    stays, carry = (~fresh).astype(np.float32), np.ascontiguousarray(weights["carry"].T)
     for n in active:
-        old = state[:n] * ~fresh[at : at + n, None]
-        before[at : at + n] = old
-        given, carried = weights["input"][inputs[at : at + n]], old @ weights["carry"]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (given[:, :h2] + carried[:, :h2]))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, h2:] + reset * carried[:, h2:])
+        old = state[:, :n] * stays[at : at + n]
+        before[at : at + n] = old.T
+        given, carried = np.ascontiguousarray(weights["input"].take(inputs[at : at + n], axis=0).T), carry @ old
+        gates, new = given[:h2], given[h2:]
+        gates += carried[:h2]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new += reset * carried[h2:]
+        np.tanh(new, out=new)
         if trace is not None:
-            trace.append((at, n, old, keep, reset, new, carried[:, h2:]))
-        state[:n] = new + keep * (old - new)
+            trace.append((at, n, old, keep, reset, new, carried[h2:]))
+        moved = old - new
+        moved *= keep
+        np.add(moved, new, out=state[:, :n])
         at += n
     return before
 
@@ -96,44 +120,66 @@ def _run(weights: dict, inputs: np.ndarray, fresh: np.ndarray, active: np.ndarra
 def _log_likelihood(weights: dict, before: np.ndarray, inputs: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """The natural logarithm of each token's probability (for an ending class, of the class alone)."""
     classes = _class_of(inputs)
-    out, error = _log_softmax(before @ weights["class"] + weights["class_bias"], classes, slopes is not None)
-    back = None
-    if slopes is not None:
-        slopes["class"], slopes["class_bias"] = before.T @ error, error.sum(axis=0)
-        back = error @ weights["class"].T
-        slopes["word"], slopes["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        members = order[bounds[k] : bounds[k + 1]]
-        if len(members):
-            seen, word = before[members], inputs[members] - k * CLASS_WORDS
-            logs, error = _log_softmax(seen @ weights["word"][k] + weights["word_bias"][k], word, slopes is not None)
-            out[members] += logs
-            if slopes is not None:
-                slopes["word"][k], slopes["word_bias"][k] = seen.T @ error, error.sum(axis=0)
-                back[members] += error @ weights["word"][k].T
+    x = before @ weights["class"]
+    x += weights["class_bias"] - weights["class_bias"].max()
+    out, error = _log_softmax(x, classes, slopes is not None)
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1)).tolist()
+    order = order[: bounds[-1]]
+    members = [(k, slice(*ends)) for k, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
+    seen, x = before.take(order, axis=0), np.empty((len(order), CLASS_WORDS), dtype=np.float32)
+    biases = weights["word_bias"] - weights["word_bias"].max(axis=1, keepdims=True)
+    for k, part in members:
+        np.matmul(seen[part], weights["word"][k], out=x[part])
+        x[part] += biases[k]
+    logs, word_error = _log_softmax(x, inputs[order] % CLASS_WORDS, slopes is not None)
+    out[order] += logs
+    if slopes is None:
+        return out, None
+    ones = np.ones(len(inputs), dtype=np.float32)
+    slopes["class"], slopes["class_bias"] = before.T @ error, ones @ error
+    slopes["word"], slopes["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
+    back, word_back = error @ weights["class"].T, np.empty_like(seen)
+    for k, part in members:
+        np.matmul(seen[part].T, word_error[part], out=slopes["word"][k])
+        np.matmul(word_error[part], weights["word"][k].T, out=word_back[part])
+        slopes["word_bias"][k] = ones[part] @ word_error[part]
+    back[order] += word_back
     return out, back
 
 
 def _backpropagate(weights: dict, trace: list, inputs: np.ndarray, fresh: np.ndarray, back: np.ndarray, slopes: dict) -> None:
     """Slopes of the recurrent part over one window, where backpropagation ends."""
-    slopes["carry"] = np.zeros_like(weights["carry"])
-    given = np.empty((len(inputs), 3 * HIDDEN), dtype=np.float32)
-    later = np.zeros((trace[0][1], HIDDEN), dtype=np.float32)
+    slopes["carry"], h2 = np.zeros_like(weights["carry"]), 2 * HIDDEN
+    given, stays = np.empty((len(inputs), 3 * HIDDEN), dtype=np.float32), (~fresh).astype(np.float32)
+    later = np.zeros((HIDDEN, trace[0][1]), dtype=np.float32)
     for at, n, old, keep, reset, new, carried in reversed(trace):
-        d = later[:n]
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_keep = d * (old - new) * keep * (1 - keep)
-        d_reset = d_new * carried * reset * (1 - reset)
-        given[at : at + n] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        through = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        slopes["carry"] += old.T @ through
-        later[:n] = (d * keep + through @ weights["carry"].T + back[at : at + n]) * ~fresh[at : at + n, None]
-    order = np.argsort(inputs, kind="stable")
+        d, through, changed = later[:, :n], np.empty((3 * HIDDEN, n), dtype=np.float32), 1 - keep
+        d_keep, d_reset, d_new = through[:HIDDEN], through[HIDDEN:h2], through[h2:]
+        changed *= d
+        np.subtract(old, new, out=d_keep)
+        d_keep *= changed
+        d_keep *= keep
+        np.multiply(new, new, out=d_new)
+        np.subtract(1, d_new, out=d_new)
+        d_new *= changed
+        np.subtract(1, reset, out=d_reset)
+        d_reset *= reset
+        d_reset *= carried
+        d_reset *= d_new
+        given[at : at + n] = through.T
+        d_new *= reset
+        slopes["carry"] += old @ through.T
+        d *= keep
+        d += weights["carry"] @ through
+        d += back[at : at + n].T
+        d *= stays[at : at + n]
+    order = np.argsort(inputs.astype(np.uint16), kind="stable")
     used, starts = np.unique(inputs[order], return_index=True)
     slopes["input"] = np.zeros_like(weights["input"])
-    slopes["input"][used] = np.add.reduceat(given[order], starts, axis=0)
+    # Two neighbouring numbers add up like one complex number, in half the steps.
+    pairs = given.take(order, axis=0).view(np.complex64)
+    slopes["input"][used] = np.add.reduceat(pairs, starts, axis=0).view(np.float32)
 
 
 def _lanes(sizes: np.ndarray, n_lanes: int) -> tuple[np.ndarray, Steps]:
@@ -197,7 +243,7 @@ class Trainer:
         steps = Steps(np.diff(cuts))
         inputs, fresh = np.empty_like(line), np.empty_like(begins)
         inputs[steps.place], fresh[steps.place] = line, begins
-        state = np.zeros((steps.active[0], HIDDEN), dtype=np.float32)
+        state = np.zeros((HIDDEN, steps.active[0]), dtype=np.float32)
         for t in range(0, len(steps.active), WINDOW):
             active = steps.active[t : t + WINDOW]
             part = slice(steps.first[t], steps.first[t] + active.sum())
@@ -209,13 +255,24 @@ class Trainer:
         self.tokens += len(line)
 
     def _update(self, slopes: dict, n: int) -> None:
+        """Change the weights by the slopes of ``n`` tokens, whose memory is used up."""
         self.updates += 1
+        rate, widening = self.rate / (1 - 0.9**self.updates), (1 - 0.99**self.updates) ** -0.5
         for k, slope in slopes.items():
-            slope /= n
-            self.mean[k] += 0.1 * (slope - self.mean[k])
-            self.spread[k] += 0.01 * (slope * slope - self.spread[k])
-            step = self.mean[k] / (1 - 0.9**self.updates) / (np.sqrt(self.spread[k] / (1 - 0.99**self.updates)) + 1e-6)
-            self.weights[k] += self.rate * step
+            mean, spread = self.mean[k], self.spread[k]
+            slope *= 1 / n
+            mean *= 0.9
+            mean += 0.1 * slope
+            slope *= slope
+            slope *= 0.01
+            spread *= 0.99
+            spread += slope
+            step = np.sqrt(spread, out=slope)
+            step *= widening
+            step += 1e-6
+            np.divide(mean, step, out=step)
+            step *= rate
+            self.weights[k] += step
 
 
 def _packed(weights: dict) -> bytes:
@@ -263,12 +320,13 @@ def train_model(texts: DataFrame, model: RecurrentModel, n_tokens: int) -> Recur
     def train(batches: Iterator[pd.DataFrame], start: RecurrentModel, rate: float) -> Iterator[pd.DataFrame]:
         trainer, group, size = Trainer(start, rate), [], 0
         for batch in batches:
-            for text in batch["text"]:
-                group.append(start.inputs(*_tokens(text)))
-                size += len(group[-1])
-                if size >= TRAIN_TOKENS:
-                    trainer.learn(group)
-                    group, size = [], 0
+            for words, endings, sizes in _tokens(batch["text"]):
+                for document in _split(start.inputs(words, endings), sizes):
+                    group.append(document)
+                    size += len(document)
+                    if size >= TRAIN_TOKENS:
+                        trainer.learn(group)
+                        group, size = [], 0
         if group:
             trainer.learn(group)
         if trainer.tokens:
@@ -288,7 +346,7 @@ def train_model(texts: DataFrame, model: RecurrentModel, n_tokens: int) -> Recur
 def score_documents(model: RecurrentModel, documents: list[np.ndarray]) -> np.ndarray:
     """The natural log-likelihood of whole documents, given as model inputs."""
     order, inputs, fresh, steps = _laid_out(documents, LANES)
-    state, logs = np.zeros((steps.active[0], HIDDEN), dtype=np.float32), np.empty(len(inputs))
+    state, logs = np.zeros((HIDDEN, steps.active[0]), dtype=np.float32), np.empty(len(inputs))
     for t in range(0, len(steps.active), WINDOW):
         active = steps.active[t : t + WINDOW]
         part = slice(steps.first[t], steps.first[t] + active.sum())
@@ -305,10 +363,12 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [_tokens(text) for text in batch["text"]]
-            words, endings = (np.concatenate(both) for both in zip(*parts, strict=True))
-            words, first, n = np.unique(words, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "ending": endings[first], "n": n})
+            words, endings, _ = (np.concatenate(parts) for parts in zip(*_tokens(batch["text"]), strict=True))
+            order = np.argsort(words)
+            words = words[order]
+            first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            n = np.diff(first, append=len(words))
+            yield pd.DataFrame({"word": words[first].view(np.int64), "ending": endings[order[first]], "n": n})
 
     counted = texts.select("text").mapInPandas(count, "word long, ending long, n long")
     return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
@@ -359,33 +419,45 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     model = train_model(training, first_model(hashes, word_counts, np.maximum(mass, 0.1)), total)
 
     order = np.argsort(top_words)
-    known, known_log = top_words[order], np.log10(top["n"].to_numpy(float) + 0.1)[order]
-    log_mass = np.log10(np.maximum(mass, 0.1))
-
-    def score_group(texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
-        inputs = [model.inputs(*tokens) for tokens in texts]
-        out = []
-        for (words, _), numbers, log in zip(texts, inputs, score_documents(model, inputs), strict=True):
-            by_count = numbers >= _COMMON
-            at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-            found = known[at] == words if len(known) else np.zeros(len(words), dtype=bool)
-            logs = known_log[at[found]]
-            score = log / np.log(10) - log_mass[numbers[by_count] - _COMMON].sum() + logs[by_count[found]].sum()
-            rare, n = np.unique(words[~found], return_counts=True)
-            out.append((len(words), int(found.sum()), logs.sum(), score, rare.view(np.int64), n))
-        return out
+    known, logs_of_counts = top_words[order], np.log10(top["n"].to_numpy(float) + 0.1)
+    known_log, log_mass = logs_of_counts[order], np.log10(np.maximum(mass, 0.1))
+
+    def by_counts(words: np.ndarray, inputs: np.ndarray, sizes: np.ndarray) -> pd.DataFrame:
+        """What the counts of the commonest words say of each text, and its other words."""
+        logs, found = np.zeros(len(words)), inputs < len(common)
+        logs[found] = logs_of_counts[inputs[found]]
+        others, within = np.flatnonzero(~found), np.zeros(len(words))
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words[others]), len(known) - 1)
+            same = known[at] == words[others]
+            found[others[same]], logs[others[same]] = True, known_log[at[same]]
+        by_ending = np.flatnonzero(inputs >= _COMMON)
+        within[by_ending] = logs[by_ending] - log_mass[inputs[by_ending] - _COMMON]
+        starts = np.cumsum(sizes) - sizes
+        n_found = np.add.reduceat(found, starts, dtype=np.int64)
+        rare = [np.unique(w, return_counts=True) for w in _split(words[~found].view(np.int64), sizes - n_found)]
+        return pd.DataFrame({
+            "n_tokens": sizes, "n_found": n_found, "base": np.add.reduceat(logs, starts), "score": np.add.reduceat(within, starts),
+            "rare": [w for w, _ in rare], "n": [n for _, n in rare],
+        })
 
     @F.pandas_udf("n_tokens long, n_found long, base double, score double, rare array<long>, n array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out, group, size = [], [], 0
-            for i, text in enumerate(batch):
-                group.append(_tokens(text))
-                size += len(group[-1][0])
-                if size >= _GROUP_TOKENS or i == len(batch) - 1:
-                    out += score_group(group)
+            counted, by_network, group, size = [], [], [], 0
+            for words, endings, sizes in _tokens(batch):
+                inputs = model.inputs(words, endings)
+                counted.append(by_counts(words, inputs, sizes))
+                group += _split(inputs, sizes)
+                size += len(words)
+                if size >= _GROUP_TOKENS:
+                    by_network.append(score_documents(model, group))
                     group, size = [], 0
-            yield pd.DataFrame(out, columns=["n_tokens", "n_found", "base", "score", "rare", "n"])
+            if group:
+                by_network.append(score_documents(model, group))
+            out = pd.concat(counted, ignore_index=True)
+            out["score"] += np.concatenate(by_network) / np.log(10)
+            yield out
 
     scored = rows.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
     scored = stored(scored.select("doc_id", "row", "s.*"), "text-scores")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -41,12 +41,14 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def _slice_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and last two bytes of the words of one slice, which no word crosses."""
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+def _slice_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, last two bytes and starts of the words of one slice, which no word crosses."""
+    space = np.ones(len(data) + 2, dtype=bool)
+    np.logical_or(data == 0x20, data - np.uint8(0x09) < 5, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     before = np.where(ends - starts > 1, _BYTE_VALUES[data[ends - 2]], np.uint64(0))
-    return run_hashes(data, starts, ends), mix(_BYTE_VALUES[data[ends - 1]] + before * np.uint64(3))
+    return run_hashes(data, starts, ends), mix(_BYTE_VALUES[data[ends - 1]] + before * np.uint64(3)), starts
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -64,10 +66,35 @@ def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer((text or "").encode(errors="surrogatepass"), dtype=np.uint8)
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
-    parts = [_slice_hashes(data[a:b]) for a, b in slices(data)]
+    parts = [_slice_hashes(data[a:b])[:2] for a, b in slices(data)]
     return parts[0] if len(parts) == 1 else tuple(np.concatenate(both) for both in zip(*parts, strict=True))
 
 
+def words_of_texts(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``words_and_endings`` finds in many texts, and how many words each text has.
+
+    Consecutive texts are hashed together, about a megabyte at a time, because short texts
+    take longer one by one.
+    """
+    group, size = [], 0
+    for text in texts:
+        group.append((text or "").encode(errors="surrogatepass"))
+        size += len(group[-1])
+        if size >= _SLICE_BYTES:
+            yield _joined_words(group)
+            group, size = [], 0
+    if group:
+        yield _joined_words(group)
+
+
+def _joined_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
+    parts = [(*found, starts + a) for a, b in slices(data) for *found, starts in [_slice_hashes(data[a:b])]]
+    words, endings, starts = (np.concatenate(all_parts) for all_parts in zip(*parts, strict=True))
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return words, endings, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 def slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut ``data`` at white space into slices of bounded size, unless one word is longer."""
     start = 0

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, recurrent_lm
+from shelfwise.llm import language_id, recurrent_lm, words
 from shelfwise.llm.language_id import fit_languages, identify_language, label_words, train_languages
 from shelfwise.llm.recurrent_lm import score_texts
 from shelfwise.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
@@ -147,6 +147,41 @@ def test_language_model_counts_exactly_and_beats_unigrams(spark, texts, monkeypa
     assert score_texts(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_short_texts_are_hashed_together(monkeypatch):
+    """Their words are those of each text alone, found in far fewer steps than there are texts."""
+    texts = ["", None, " \t", "one", " Two  words ", "\x85 \u00e9t\u00e9 \x00", *(f"text {i} of many" for i in range(5000)), "long " * 300_000, "x" * 200_000, "end"]
+    alone = [words.words_and_endings(text) for text in texts]
+    steps, hashed = [], words._slice_hashes
+    monkeypatch.setattr(words, "_slice_hashes", lambda data: steps.append(1) or hashed(data))
+    found, endings, sizes = (np.concatenate(parts) for parts in zip(*words.words_of_texts(texts), strict=True))
+    assert sizes.tolist() == [len(w) for w, _ in alone] and len(steps) < 50
+    assert (found == np.concatenate([w for w, _ in alone])).all() and (endings == np.concatenate([e for _, e in alone])).all()
+
+
+def test_slopes_of_the_network_match_small_changes_of_its_weights():
+    weights = {k: w.astype(float) for k, w in untrained().weights.items()}
+    inputs, fresh, active = np.array([3, 40, 1030, 3, 7, 1023]), np.array([1, 1, 0, 0, 1, 0], dtype=bool), [2, 2, 2]
+
+    def run(slopes=None):
+        trace = None if slopes is None else []
+        before = recurrent_lm._run(weights, inputs, fresh, active, np.zeros((recurrent_lm.HIDDEN, 2)), trace)
+        logs, back = recurrent_lm._log_likelihood(weights, before, inputs, slopes)
+        if slopes is not None:
+            recurrent_lm._backpropagate(weights, trace, inputs, fresh, back, slopes)
+        return logs.sum()
+
+    slopes = {}
+    run(slopes)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        was = weights[name][at]
+        weights[name][at] = was + 0.05
+        above = run()
+        weights[name][at] = was - 0.05
+        assert (above - run()) / 0.1 == pytest.approx(slope[at], rel=0.02, abs=1e-3)
+        weights[name][at] = was
+
+
 def untrained():
     return recurrent_lm.first_model(np.arange(1, 1025, dtype=np.uint64), np.ones(1024), np.ones(recurrent_lm.ENDINGS))
 
